@@ -84,6 +84,9 @@ def register_table(spark: SparkSession, database: str, path: str,
     """Create the database if missing and an external CSV table over ``path``,
     partitioned by ``updated_at``; then register the partitions found on disk."""
     db = _sql_identifier(database)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     name = f"{db}.{_sql_identifier(table)}"
     columns = ", ".join(f"{_sql_identifier(f.name)} {f.dataType.simpleString()}"

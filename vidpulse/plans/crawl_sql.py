@@ -255,3 +255,33 @@ SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, http_sta
                         AND json_type(body, '$.error') IS NOT NULL) AS error_bodies
 FROM both_sources GROUP BY 1, 2, 3
 """
+
+# Hours from publication (earliest accepted publishedAt) to the first valid message.
+DISCOVERY_SQL = PLAYLIST_CHAIN_CTE + VIDEO_DETAILS_CTE + """
+, distinct_rows AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages
+),
+texts AS (
+    SELECT topic, "partition", "offset", "timestamp" AS arrived_at, value,
+           try(decode(value)) AS txt
+    FROM distinct_rows
+),
+objects AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                   THEN txt END AS oj
+    FROM texts
+),
+seen AS (
+    SELECT oj ->> '$.VIDEO_ID' AS video_id, min(arrived_at) AS first_seen
+    FROM objects
+    WHERE json_type(oj, '$.VIDEO_ID') = 'VARCHAR' AND oj ->> '$.VIDEO_ID' <> ''
+    GROUP BY 1
+),
+published AS (
+    SELECT video_id, min(published_at) AS published_at FROM details
+    WHERE published_at IS NOT NULL GROUP BY 1
+)
+SELECT p.video_id, p.published_at, s.first_seen,
+       (epoch_us(s.first_seen) - epoch_us(p.published_at)) / 1e6 / 3600.0 AS latency_hours
+FROM published p JOIN seen s USING (video_id)
+"""

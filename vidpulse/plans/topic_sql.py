@@ -330,3 +330,60 @@ SELECT topic, "partition", "offset", r0 AS video_id, r1 AS title,
             THEN TRY_CAST(substr(split_part(r5, '}', 1), 2, 19) AS TIMESTAMP) END AS dates
 FROM r
 """
+
+# The keyed table after ingesting the topic: stored rows win, then each new
+# video's first valid message in arrival order.
+STORE_INGEST_SQL = DECODED_CTE + """
+, firsts AS (
+    SELECT video_id, title, views, comments, likes, CAST(observed_at AS DATE) AS updated_at
+    FROM valid_msgs
+    QUALIFY row_number() OVER (PARTITION BY video_id
+                               ORDER BY arrived_at, "partition", "offset") = 1
+)
+SELECT * FROM stored_videos
+UNION ALL
+SELECT * FROM firsts WHERE video_id NOT IN (SELECT video_id FROM stored_videos)
+"""
+
+# Valid decoded rows, as a streaming callback receives them.
+VALID_ROWS_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset", video_id, title, views, comments, likes, observed_at
+FROM valid_msgs
+"""
+
+# The keyed table upserted with each video's last valid message.
+MERGE_LATEST_SQL = DECODED_CTE + """
+, latest AS (
+    SELECT video_id, title, views, comments, likes, CAST(observed_at AS DATE) AS updated_at
+    FROM valid_msgs
+    QUALIFY row_number() OVER (PARTITION BY video_id
+                               ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT * FROM stored_videos WHERE video_id NOT IN (SELECT video_id FROM latest)
+UNION ALL
+SELECT * FROM latest
+"""
+
+# Store against topic, per video.
+RECONCILE_SQL = DECODED_CTE + """
+, per_video AS (
+    SELECT video_id, count(*) AS messages FROM valid_msgs GROUP BY 1
+),
+firsts AS (
+    SELECT video_id, title, views, comments, likes, CAST(observed_at AS DATE) AS d
+    FROM valid_msgs
+    QUALIFY row_number() OVER (PARTITION BY video_id
+                               ORDER BY arrived_at, "partition", "offset") = 1
+)
+SELECT coalesce(s.video_id, p.video_id) AS video_id,
+       CASE WHEN s.video_id IS NOT NULL AND p.video_id IS NOT NULL THEN 'both'
+            WHEN s.video_id IS NOT NULL THEN 'store_only' ELSE 'topic_only' END AS status,
+       coalesce(p.messages, 0) AS messages,
+       CASE WHEN s.video_id IS NOT NULL AND p.video_id IS NOT NULL THEN
+            s.title IS NOT DISTINCT FROM f.title AND s.views IS NOT DISTINCT FROM f.views
+            AND s.comments IS NOT DISTINCT FROM f.comments
+            AND s.likes IS NOT DISTINCT FROM f.likes
+            AND s.updated_at IS NOT DISTINCT FROM f.d END AS matches_first
+FROM stored_videos s FULL OUTER JOIN per_video p ON s.video_id = p.video_id
+LEFT JOIN firsts f ON f.video_id = coalesce(s.video_id, p.video_id)
+"""

@@ -68,25 +68,29 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     )
     v = F.col("_v")
     video_id = _json_string(v, "$.VIDEO_ID")
-    date_text = _json_string(v, "$.DATE")
-    decoded = staged.select(
-        "topic", "partition", "offset", "arrived_at", "value", "_utf8", "_v",
+    valid = F.coalesce(video_id != F.lit(""), F.lit(False))
+    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
+              .when(~F.col("_utf8"), F.lit("not_utf8"))
+              .when(v.isNull(), F.lit("not_json"))
+              .when(~valid, F.lit("no_video_id")))
+    fields = F.struct(
         video_id.alias("video_id"),
         _json_string(v, "$.TITLE").alias("title"),
         _json_bigint(v, "$.VIEWS").alias("views"),
         _json_bigint(v, "$.COMMENTS").alias("comments"),
         _json_bigint(v, "$.LIKES").alias("likes"),
-        parse_poller_time(date_text).alias("observed_at"),
+        parse_poller_time(_json_string(v, "$.DATE")).alias("observed_at"),
+        valid.alias("valid"),
+        reason.alias("reject_reason"),
     )
-    valid = F.coalesce(F.col("video_id") != F.lit(""), F.lit(False))
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(F.col("_v").isNull(), F.lit("not_json"))
-              .when(~valid, F.lit("no_video_id")))
+    # The fields leave through a one-row generator: a later filter on ``valid``
+    # then stays above it instead of being pushed below, where it would parse
+    # every message a second time.
+    decoded = staged.select("topic", "partition", "offset", "arrived_at", "value",
+                            F.inline(F.array(fields)))
     return decoded.select(
         "topic", "partition", "offset", "arrived_at", "video_id", "title", "views",
-        "comments", "likes", "observed_at", valid.alias("valid"),
-        reason.alias("reject_reason"), "value",
+        "comments", "likes", "observed_at", "valid", "reject_reason", "value",
     )
 
 

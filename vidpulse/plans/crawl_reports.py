@@ -10,13 +10,13 @@ from vidpulse.sources import tables
 
 
 def _playlist_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(PLAYLIST_PAGES_SCHEMA).parquet(
-        tables.table_path(tables_dir, "playlist_pages"))
+    return tables.spread(spark.read.schema(PLAYLIST_PAGES_SCHEMA).parquet(
+        tables.table_path(tables_dir, "playlist_pages")))
 
 
 def _video_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(VIDEO_PAGES_SCHEMA).parquet(
-        tables.table_path(tables_dir, "video_pages"))
+    return tables.spread(spark.read.schema(VIDEO_PAGES_SCHEMA).parquet(
+        tables.table_path(tables_dir, "video_pages")))
 
 
 def _chain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,8 +22,8 @@ DEFAULT_DATABASE = "video_warehouse"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(
-        tables.table_path(tables_dir, "export_lines"))
+    lines = tables.spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(
+        tables.table_path(tables_dir, "export_lines")))
     return warehouse.records_from_lines(lines)
 
 

@@ -12,14 +12,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has task slots.
+
+    A landed table made of a few large row groups scans with few tasks; the
+    decoding that follows is CPU-bound, so such a scan is spread round-robin.
+    Scans of many files already have enough splits and are left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landed table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retained topic as a batch, with Kafka's columns and declared types."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, "topic_messages"))
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(
+        table_path(tables_dir, "topic_messages")))
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

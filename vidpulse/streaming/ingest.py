@@ -60,6 +60,8 @@ class KeyedStore:
         candidates = snapshots.first_snapshots(decoded.where("valid"))
         known = self.folders.read(spark, before=batch_id).select("video_id")
         self.folders.write(candidates.join(known, "video_id", "left_anti"), batch_id)
+
+    def write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
         self.rejects.write(decoded.where(~F.col("valid")).select(
             "topic", "partition", "offset", "arrived_at",
             F.col("reject_reason").alias("reason"), "value"), batch_id)
@@ -76,22 +78,28 @@ def decode_batch(batch: DataFrame) -> DataFrame:
     return messages.distinct_messages(messages.decode_messages(batch))
 
 
-def ingest_topic(topic: DataFrame, stored: DataFrame, root: str, checkpoint: str,
-                 log_root: str | None = None, echo: bool = False) -> KeyedStore:
-    """Stream ``topic`` into the keyed table under ``root`` until caught up.
+def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoint: str,
+                 log_root: str | None = None, echo: bool = False, target=None) -> KeyedStore:
+    """Stream ``topic`` into the keyed table until caught up.
 
-    ``stored`` is the table before the first run; it is written once and later
-    runs resume from ``checkpoint``. With ``log_root`` every decoded row of every
-    batch is also kept there (and printed untruncated when ``echo``).
+    By default the keyed table lives under ``root``; ``stored`` is the table before
+    the first run, written once, and later runs resume from ``checkpoint``. A
+    ``target`` with ``insert_first_snapshots(decoded, batch_id)`` (for example a
+    ``sources.external.JdbcKeyedStore``) receives the inserts instead. Rejected
+    messages are always kept under ``root``. With ``log_root`` every decoded row of
+    every batch is also kept there (and printed untruncated when ``echo``).
     """
     store = KeyedStore(root)
-    store.seed_once(stored)
+    if target is None and stored is not None:
+        store.seed_once(stored)
+    inserts = target if target is not None else store
     log = BatchFolders(log_root, DECODED_SCHEMA) if log_root else None
 
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_batch(batch).persist()
         try:
-            store.insert_first_snapshots(decoded, batch_id)
+            inserts.insert_first_snapshots(decoded, batch_id)
+            store.write_rejects(decoded, batch_id)
             if log is not None:
                 rows = decoded.select(*DECODED_COLUMNS)
                 log.write(rows, batch_id)

@@ -20,6 +20,7 @@ CASES = [
     ("hidden_counters_report", cr.hidden_counters_report, sql.HIDDEN_COUNTERS_SQL),
     ("channel_daily_views", cr.channel_daily_views, sql.CHANNEL_DAILY_SQL),
     ("api_error_summary", cr.api_error_summary, sql.API_ERRORS_SQL),
+    ("missed_playlist_crawls", cr.missed_playlist_crawls, sql.MISSED_CRAWLS_SQL),
 ]
 
 

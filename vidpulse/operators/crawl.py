@@ -342,3 +342,33 @@ def overlap_components(items: DataFrame) -> DataFrame:
         .select("playlist_id", F.coalesce("component", "playlist_id").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("playlist_id", "component", "size")
+
+
+def missed_crawls(playlists: DataFrame, parsed: DataFrame, chain: DataFrame) -> DataFrame:
+    """Active playlists, tracked when a run started, that the run did not crawl to
+    the end: never requested, no successful first page, or a chain cut short.
+
+    Each tracked playlist is expanded into the UTC dates from its tracking start
+    to the last run's date and joined with the runs on that date, an equi-join,
+    so no playlist is paired with runs it was not due for.
+    """
+    runs = parsed.groupBy("run_id").agg(F.min("fetched_at").alias("started_at")) \
+        .withColumn("run_date", timecols.utc_date("started_at"))
+    first_day = runs.agg(F.min("run_date")).scalar()
+    last_day = runs.agg(F.max("run_date")).scalar()
+    tracked = playlists.where(F.col("active")).select("playlist_id", "channel_id",
+                                                      "tracked_since")
+    start = F.greatest(timecols.utc_date("tracked_since"), first_day)
+    days = tracked.select("*", F.explode(F.when(start <= last_day, F.sequence(start, last_day)))
+                          .alias("run_date"))
+    due = days.join(runs, "run_date").where(F.col("tracked_since") <= F.col("started_at"))
+    responses = parsed.groupBy(*CRAWL).agg(F.count(F.lit(1)).alias("responses"))
+    outcome = crawl_outcomes(chain).select(*CRAWL, "complete")
+    joined = due.join(responses, CRAWL, "left").join(outcome, CRAWL, "left")
+    status = (F.when(F.col("responses").isNull(), F.lit("not_crawled"))
+              .when(F.col("complete").isNull(), F.lit("no_first_page"))
+              .when(~F.col("complete"), F.lit("incomplete")))
+    return joined.select("run_id", "playlist_id", "channel_id", "started_at",
+                         status.alias("status"),
+                         F.coalesce(F.col("responses"), F.lit(0)).alias("responses")) \
+        .where(F.col("status").isNotNull())

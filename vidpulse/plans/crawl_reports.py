@@ -105,3 +105,9 @@ def discovery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def playlist_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families of playlists connected by shared videos."""
     return crawl.overlap_components(playlist_pages_scan(spark, tables_dir))
+
+
+def missed_playlist_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active tracked playlists that a run did not crawl to the end, with why."""
+    parsed, chain = _chain(spark, tables_dir)
+    return crawl.missed_crawls(tables.read_table(spark, tables_dir, "playlists"), parsed, chain)

@@ -285,3 +285,23 @@ SELECT p.video_id, p.published_at, s.first_seen,
        (epoch_us(s.first_seen) - epoch_us(p.published_at)) / 1e6 / 3600.0 AS latency_hours
 FROM published p JOIN seen s USING (video_id)
 """
+
+# Active tracked playlists a run did not crawl to the end.
+MISSED_CRAWLS_SQL = PLAYLIST_CHAIN_CTE + """
+, runs AS (SELECT run_id, min(fetched_at) AS started_at FROM pp GROUP BY 1),
+responses AS (SELECT run_id, playlist_id, count(*) AS responses FROM pp GROUP BY 1, 2),
+due AS (
+    SELECT r.run_id, p.playlist_id, p.channel_id, r.started_at
+    FROM playlists p JOIN runs r ON p.tracked_since <= r.started_at
+    WHERE p.active
+)
+SELECT * FROM (
+    SELECT d.run_id, d.playlist_id, d.channel_id, d.started_at,
+           CASE WHEN s.responses IS NULL THEN 'not_crawled'
+                WHEN o.complete IS NULL THEN 'no_first_page'
+                WHEN NOT o.complete THEN 'incomplete' END AS status,
+           coalesce(s.responses, 0) AS responses
+    FROM due d LEFT JOIN responses s USING (run_id, playlist_id)
+    LEFT JOIN outcomes o USING (run_id, playlist_id))
+WHERE status IS NOT NULL
+"""

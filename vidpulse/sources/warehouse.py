@@ -28,8 +28,13 @@ def partition_date(file_path: F.Column) -> F.Column:
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Typed warehouse records from a table of physical lines
-    (``file_path``, ``line_no``, ``line``), one row per record, repeats kept."""
-    distinct = lines.dropDuplicates(["file_path", "line_no"])
+    (``file_path``, ``line_no``, ``line``), one row per record, repeats kept.
+
+    Lines are hash-partitioned by file once; collapsing landed copies, the
+    per-file window and the grouping of lines into records all reuse that
+    distribution. A file is one writer task's output, so its size is bounded.
+    """
+    distinct = lines.repartition("file_path").dropDuplicates(["file_path", "line_no"])
     records = csvtext.assemble_records(csvtext.record_starts(distinct))
     fields = records.select("file_path", "first_line",
                             csvtext.record_fields(F.col("record")).alias("_f"))

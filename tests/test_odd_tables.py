@@ -18,3 +18,29 @@ ALL = TOPIC_CASES + CRAWL_CASES + STORE_CASES
 def test_odd_tables_match_reference(spark, name, job, reference):
     odd = os.path.join(data_root(), "odd")
     assert_same(job(spark, odd), reference, odd)
+
+
+@pytest.mark.parametrize("job_name,reference_name", [
+    ("ingest_topic_to_store", "STORE_INGEST_SQL"),
+    ("stream_fan_out", "TOPIC_REPLAY_SQL"),
+    ("streaming_latest_counters", "LATEST_SNAPSHOT_SQL"),
+    ("streaming_daily_counters_upsert", "DAILY_COUNTERS_SQL"),
+    ("streaming_dedup_messages", "STREAM_DEDUP_SQL"),
+    ("streaming_session_bursts", "SESSION_BURSTS_SQL"),
+])
+def test_odd_tables_streaming(spark, scratch, job_name, reference_name):
+    from vidpulse.plans import stream_jobs, topic_sql
+    odd = os.path.join(data_root(), "odd")
+    df = getattr(stream_jobs, job_name)(spark, odd, work=f"{scratch}/w")
+    assert_same(df, getattr(topic_sql, reference_name), odd)
+
+
+def test_odd_tables_daily_refresh_rerun(spark, scratch):
+    from collections import Counter
+    from vidpulse.plans import daily_refresh
+    from tests.test_daily_refresh import _expected_refresh
+    odd = os.path.join(data_root(), "odd")
+    first = Counter(tuple(r) for r in daily_refresh.daily_refresh(spark, odd, work=f"{scratch}/d").collect())
+    assert first == _expected_refresh(odd)
+    again = Counter(tuple(r) for r in daily_refresh.daily_refresh(spark, odd, work=f"{scratch}/d").collect())
+    assert again == first

@@ -133,7 +133,8 @@ def encode_message(video_id: Column, title: Column, views: Column, comments: Col
     return key, value
 
 
-# Separators the original stream parser cut message text with.
+# Separators of the delimited message layout: between fields, between a key and its
+# value, and at the end of the record.
 DELIMITED_FIELD_SEPARATOR = ', "'
 DELIMITED_KEY_SEPARATOR = ": "
 DELIMITED_RECORD_END = "}"

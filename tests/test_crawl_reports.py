@@ -109,3 +109,16 @@ def test_video_details_edge_cases(spark):
     e = got[(5, 1)]
     assert e.views is None and e.likes == 0
     assert e.published_at is not None
+
+
+def test_scan_and_fetch_record_side_outputs(spark, medium, scratch):
+    cr.playlist_pages_scan(spark, medium, side_outputs=f"{scratch}/scan").count()
+    cr.video_details_fetch(spark, medium, side_outputs=f"{scratch}/fetch").count()
+    broken = spark.read.parquet(f"{scratch}/scan/broken_crawls")
+    assert broken.columns == ["run_id", "playlist_id", "pages", "missing_token", "statuses"]
+    assert broken.count() > 0
+    failed = spark.read.parquet(f"{scratch}/fetch/failed_requests")
+    assert failed.where("http_status = 200").count() <= failed.count()
+    assert failed.count() > 0
+    quarantined = spark.read.parquet(f"{scratch}/fetch/quarantined_items")
+    assert quarantined.where("accepted").count() == 0

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.operators import crawl
 from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
+from vidpulse.session import new_work_dir
 from vidpulse.sources import tables
 
 
@@ -28,8 +30,24 @@ def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.video_details(crawl.video_items(_video_pages(spark, tables_dir)))
 
 
-def playlist_pages_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each crawl's ordered video ids, following page tokens from page 0."""
+def playlist_pages_scan(spark: SparkSession, tables_dir: str,
+                        side_outputs: str | None = None) -> DataFrame:
+    """Each crawl's ordered video ids, following page tokens from page 0.
+
+    The items without a video id and the crawls whose chain stopped at a token
+    without a successful response are recorded in ``side_outputs`` (a fresh work
+    folder by default) as ``quarantined_items`` and ``broken_crawls``.
+    """
+    side_outputs = side_outputs or new_work_dir(spark, "playlist_scan")
+    parsed, chain = _chain(spark, tables_dir)
+    crawl.quarantined_items(chain).write.mode("overwrite").parquet(
+        f"{side_outputs}/quarantined_items")
+    crawl.broken_crawls(chain, parsed).write.mode("overwrite").parquet(
+        f"{side_outputs}/broken_crawls")
+    return crawl.scanned_items(chain)
+
+
+def _scan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, chain = _chain(spark, tables_dir)
     return crawl.scanned_items(chain)
 
@@ -41,14 +59,28 @@ def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
                         chain["page_no"].cast("int").alias("page_no"))
 
 
-def video_details_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One snapshot per returned, well-formed video item."""
-    return _details(spark, tables_dir)
+def video_details_fetch(spark: SparkSession, tables_dir: str,
+                        side_outputs: str | None = None) -> DataFrame:
+    """One snapshot per returned, well-formed video item.
+
+    Malformed items and requests that returned no usable page (with their
+    status) are recorded in ``side_outputs`` (a fresh work folder by default) as
+    ``quarantined_items`` and ``failed_requests``. Follow-up pages requested with
+    a next-page token are landed rows like any other and are flattened the same way.
+    """
+    side_outputs = side_outputs or new_work_dir(spark, "video_fetch")
+    landed = _video_pages(spark, tables_dir)
+    items = crawl.video_items(landed)
+    items.where(~F.col("accepted")).write.mode("overwrite").parquet(
+        f"{side_outputs}/quarantined_items")
+    crawl.failed_video_requests(landed).write.mode("overwrite").parquet(
+        f"{side_outputs}/failed_requests")
+    return crawl.video_details(items)
 
 
 def collect_video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed item joined with the snapshot fetched for it in the same run."""
-    return crawl.collect_snapshots(playlist_pages_scan(spark, tables_dir),
+    return crawl.collect_snapshots(_scan_items(spark, tables_dir),
                                    _details(spark, tables_dir))
 
 
@@ -71,7 +103,7 @@ def playlist_crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_video_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed videos for which the run got no accepted details."""
-    return crawl.missing_details(playlist_pages_scan(spark, tables_dir),
+    return crawl.missing_details(_scan_items(spark, tables_dir),
                                  _details(spark, tables_dir), _video_pages(spark, tables_dir))
 
 
@@ -104,7 +136,7 @@ def discovery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def playlist_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families of playlists connected by shared videos."""
-    return crawl.overlap_components(playlist_pages_scan(spark, tables_dir))
+    return crawl.overlap_components(_scan_items(spark, tables_dir))
 
 
 def missed_playlist_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ count messages collapse copies first.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from vidpulse.functions import messages
 from vidpulse.operators import snapshots, topic_audit
 from vidpulse.sources import tables
 from vidpulse.schemas import DECODED_COLUMNS
+from vidpulse.session import new_work_dir
 
 
 def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,15 +85,24 @@ def counter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.counter_regressions(tables.valid_messages(spark, tables_dir))
 
 
-def reject_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct message the keyed table refuses, with the reason."""
+def reject_invalid_rows(spark: SparkSession, tables_dir: str,
+                        rejects_table: str | None = None) -> DataFrame:
+    """Every distinct message the keyed table refuses, with the reason.
+
+    The rows are appended to the rejects table (a Parquet folder, one subfolder
+    per run) and this run's rows are returned.
+    """
+    rejects_table = rejects_table or new_work_dir(spark, "rejects")
     decoded = messages.distinct_messages(tables.decoded_topic(spark, tables_dir))
-    return topic_audit.rejected_messages(decoded)
+    run = f"{rejects_table}/run={uuid.uuid4().hex}"
+    topic_audit.rejected_messages(decoded).write.mode("append").parquet(run)
+    return spark.read.parquet(run)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per arrival day and reason."""
-    return topic_audit.reject_reason_counts(reject_invalid_rows(spark, tables_dir))
+    decoded = messages.distinct_messages(tables.decoded_topic(spark, tables_dir))
+    return topic_audit.reject_reason_counts(topic_audit.rejected_messages(decoded))
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,6 +103,11 @@ def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoi
             if log is not None:
                 rows = decoded.select(*DECODED_COLUMNS)
                 log.write(rows, batch_id)
+                # The printed form of the batch: one untruncated JSON line per row,
+                # written by the executors rather than collected on the driver.
+                rows.select(F.to_json(F.struct(*DECODED_COLUMNS),
+                                      {"ignoreNullFields": "false"}).alias("value")) \
+                    .write.mode("overwrite").text(f"{log_root}_printed/batch={batch_id}")
                 if echo:
                     rows.show(n=max(rows.count(), 1), truncate=False)
         finally:

@@ -73,3 +73,26 @@ def test_quantiles_are_values_near_rank(spark, medium):
             tol = max(1, 0.01 * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_heavy_hitters_within_bounds(spark, medium):
+    from tests.oracle import duckdb_rows
+    _, exact = duckdb_rows(topic_sql.DECODED_CTE + """
+        SELECT video_id, count(*) FROM valid_msgs GROUP BY 1""", medium)
+    n = sum(c for _, c in exact)
+    got = {r.video_id: r.messages for r in tr.approx_heavy_hitters(spark, medium).collect()}
+    counts = dict(exact)
+    for vid, c in counts.items():
+        if c >= 0.01 * n:
+            assert vid in got
+    for vid, est in got.items():
+        assert counts[vid] >= 0.005 * n
+        assert abs(est - counts[vid]) <= 0.001 * n
+
+
+def test_misra_gries_summary_keeps_heavy_ids():
+    import pandas as pd
+    from vidpulse.operators.topic_audit import _misra_gries
+    counts = pd.Series({"hot": 1000, **{f"v{i}": 3 for i in range(50)}})
+    top = _misra_gries(counts, 10)
+    assert len(top) <= 10 and top["hot"] >= 1000 - 3

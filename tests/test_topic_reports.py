@@ -24,7 +24,6 @@ CASES = [
     ("duplicate_message_report", tr.duplicate_message_report, sql.DUPLICATES_SQL),
     ("topic_partition_offsets", tr.topic_partition_offsets, sql.PARTITION_OFFSETS_SQL),
     ("message_schema_drift", tr.message_schema_drift, sql.SCHEMA_DRIFT_SQL),
-    ("approx_heavy_hitters", tr.approx_heavy_hitters, sql.HEAVY_HITTERS_SQL),
     ("view_milestones", tr.view_milestones, sql.MILESTONES_SQL),
 ]
 

@@ -1,14 +1,21 @@
 import math
+import os
+
+import pytest
 
 from vidpulse.plans import growth
 
+from tests.conftest import data_root
+
 
 def _mean_log_error(rows, col):
     return sum(abs(math.log1p(r[col]) - math.log1p(r["actual"])) for r in rows) / len(rows)
 
 
-def test_forecast_beats_last_value(spark, medium):
-    rows = [r.asDict() for r in growth.view_growth_forecast(spark, medium).collect()]
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_forecast_beats_last_value(spark, scale):
+    rows = [r.asDict() for r in growth.view_growth_forecast(
+        spark, os.path.join(data_root(), scale)).collect()]
     assert rows
     assert all(r["predicted"] >= 0 for r in rows)
     assert _mean_log_error(rows, "predicted") <= _mean_log_error(rows, "baseline")

@@ -170,16 +170,20 @@ def test_publish_replaces_exported_partitions_only(spark, scale):
     assert got == Counter(old) + Counter(stored)
 
 
-def test_dedup_repair(spark, medium):
-    got = Counter(tuple(r) for r in wh.warehouse_dedup_repair(spark, medium).collect())
-    want = Counter(set(tuple(r[2:8]) for r in expected_records(medium)))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dedup_repair(spark, scale):
+    tables_dir = os.path.join(data_root(), scale)
+    got = Counter(tuple(r) for r in wh.warehouse_dedup_repair(spark, tables_dir).collect())
+    want = Counter(set(tuple(r[2:8]) for r in expected_records(tables_dir)))
     assert got == want
 
 
-def test_keyed_table_load(spark, medium):
-    got = {r.video_id: tuple(r) for r in wh.keyed_table_load(spark, medium).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyed_table_load(spark, scale):
+    tables_dir = os.path.join(data_root(), scale)
+    got = {r.video_id: tuple(r) for r in wh.keyed_table_load(spark, tables_dir).collect()}
     best = {}
-    for r in expected_records(medium):
+    for r in expected_records(tables_dir):
         f, line, vid = r[0], r[1], r[2]
         if not vid:
             continue
@@ -189,11 +193,13 @@ def test_keyed_table_load(spark, medium):
     assert got == {k: v[1] for k, v in best.items()}
 
 
-def test_partition_counts(spark, medium):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_partition_counts(spark, scale):
+    tables_dir = os.path.join(data_root(), scale)
     got = {r.updated_at: (r.records, r.videos, r.files)
-           for r in wh.warehouse_partition_counts(spark, medium).collect()}
+           for r in wh.warehouse_partition_counts(spark, tables_dir).collect()}
     want = {}
-    for r in expected_records(medium):
+    for r in expected_records(tables_dir):
         want.setdefault(r[7], []).append(r)
     assert got == {d: (len(rs), len({x[2] for x in rs if x[2] is not None}),
                        len({x[0] for x in rs})) for d, rs in want.items()}

@@ -250,11 +250,6 @@ SELECT signature, "key" IS NOT NULL AS keyed, count(*) AS messages, min("timesta
 FROM s GROUP BY 1, 2
 """
 
-HEAVY_HITTERS_SQL = DECODED_CTE + """
-SELECT video_id, count(*) AS messages FROM valid_msgs GROUP BY 1
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid_msgs)
-"""
-
 DISTINCT_VIDEOS_SQL = DECODED_CTE + """
 SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date,
        count(DISTINCT video_id) AS videos

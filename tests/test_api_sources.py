@@ -79,3 +79,18 @@ def test_video_fetch_lands_every_response(spark):
     failed = crawl.failed_video_requests(landed).select("video_id", "http_status").collect()
     assert [tuple(r) for r in failed] == [("v2", 404)]
     assert landed.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_land_crawl_feeds_collection(spark, scratch):
+    from vidpulse.plans import daily_refresh
+    registry = spark.createDataFrame([("PL1", True), ("PL2", True), ("PL3", True)],
+                                     "playlist_id string, active boolean")
+    pages, videos = daily_refresh.land_crawl(spark, registry, FakeTransport(), 7, scratch)
+    assert pages.count() == 5
+    got = sorted((r.video_id, r.http_status) for r in videos.where("page_token IS NULL").collect())
+    assert got == [("v1", 200), ("v2", 404), ("v3", 200)]
+    details = crawl.video_details(crawl.video_items(videos))
+    items = crawl.scanned_items(crawl.page_chain(crawl.parse_playlist_pages(pages)))
+    collected = crawl.collect_snapshots(items, details)
+    assert sorted((r.playlist_id, r.video_id, r.views) for r in collected.collect()) == \
+        [("PL1", "v1", 10), ("PL1", "v3", 7), ("PL2", "v1", 10)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import messages
-from vidpulse.operators import store, topic_audit
+from vidpulse.operators import crawl, store, topic_audit
 from vidpulse.plans import crawl_reports
 from vidpulse.schemas import STORE_COLUMNS, TOPIC_SCHEMA
 from vidpulse.session import new_work_dir
@@ -84,6 +84,27 @@ def publish_snapshot_messages(spark: SparkSession, tables_dir: str,
     return published.select("run_id", "playlist_id", "page_no", "position", "key", "value")
 
 
+def land_crawl(spark: SparkSession, playlists: DataFrame, transport, run_id: int,
+               landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Crawl the active playlists and the videos they list, appending the raw
+    responses to ``playlist_pages`` and ``video_pages`` under ``landing_dir``.
+
+    The playlist pages are landed first; the listed ids are then read back from
+    the landed pages (chains followed as in every other job) and looked up, so a
+    failure after the first step can resume from what was landed.
+    """
+    from vidpulse.sources import api
+
+    pages_path = tables.table_path(landing_dir, "playlist_pages")
+    videos_path = tables.table_path(landing_dir, "video_pages")
+    api.crawl_playlists(playlists, transport, run_id).write.mode("append").parquet(pages_path)
+    landed_pages = spark.read.parquet(pages_path).where(F.col("run_id") == F.lit(run_id))
+    chain = crawl.page_chain(crawl.parse_playlist_pages(landed_pages))
+    listed = crawl.scanned_items(chain).select("video_id")
+    api.fetch_video_pages(listed, transport, run_id).write.mode("append").parquet(videos_path)
+    return spark.read.parquet(pages_path), spark.read.parquet(videos_path)
+
+
 def _existing_topic(spark: SparkSession, tables_dir: str, appended: str) -> DataFrame:
     landed = tables.read_topic(spark, tables_dir)
     if path_exists(spark, appended):

@@ -47,7 +47,9 @@ def valid_messages(spark: SparkSession, tables_dir: str, distinct: bool = True)
     With ``distinct`` the landed copies are collapsed; aggregations that only take
     a first, last, smallest or largest value can skip that shuffle.
     """
-    decoded = decoded_topic(spark, tables_dir)
+    valid = decoded_topic(spark, tables_dir).where("valid")
     if distinct:
-        decoded = messages.distinct_messages(decoded)
-    return decoded.where("valid")
+        # Copies are identical rows, so filtering first is equivalent and keeps
+        # invalid messages out of the shuffle.
+        valid = messages.distinct_messages(valid)
+    return valid

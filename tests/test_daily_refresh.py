@@ -60,3 +60,24 @@ def test_daily_refresh_and_rerun(spark, medium, scratch):
     second = Counter(tuple(r) for r in dr.daily_refresh(spark, medium, work=work).collect())
     assert second == first
     assert spark.read.parquet(f"{work}/topic/appended").count() == 2 * topic_before
+
+
+def test_appended_offsets_continue_each_partition_in_publish_order(spark, medium, scratch):
+    from vidpulse.plans import crawl_reports
+    from vidpulse.sources import tables
+    existing = tables.read_topic(spark, medium)
+    last = {r.partition: r.m for r in existing.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    collected = crawl_reports.collect_video_snapshots(spark, medium)
+    with_obs = collected.select("run_id", "playlist_id", "page_no", "position", "observed_at")
+    rows = dr.append_to_topic(spark, dr.snapshot_messages(collected), existing,
+                              f"{scratch}/appended").join(
+        with_obs, ["run_id", "playlist_id", "page_no", "position"]).collect()
+    by_partition = {}
+    for r in rows:
+        by_partition.setdefault(r.partition, []).append(r)
+    for p, rs in by_partition.items():
+        rs.sort(key=lambda r: (r.observed_at, r.run_id, r.playlist_id, r.page_no, r.position))
+        assert [r.offset for r in rs] == list(range(last[p] + 1, last[p] + 1 + len(rs)))
+        assert all(a.timestamp <= b.timestamp for a, b in zip(rs, rs[1:]))
+    max_ts = existing.agg(F.max("timestamp")).first()[0]
+    assert min(r.timestamp for r in rows) > max_ts

@@ -56,8 +56,23 @@ def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame
     last_offsets = existing.groupBy("partition").agg(F.max("offset").alias("_last"))
     placed = encoded.select("*", topic_audit.target_partition(F.col("key"), partitions)
                             .alias("partition"))
-    w = Window.partitionBy("partition").orderBy(*_PUBLISH_ORDER)
-    numbered = placed.select("*", F.row_number().over(w).alias("_n"))
+    # Offsets continue each partition in publish order without a per-partition
+    # window: rows are range-partitioned and sorted by (partition, publish order),
+    # each task numbers its rows, and a small table of per-task counts gives
+    # every task's starting offset within each topic partition.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = placed.repartitionByRange(n, "partition", *_PUBLISH_ORDER) \
+        .sortWithinPartitions("partition", *_PUBLISH_ORDER) \
+        .select("*", F.spark_partition_id().alias("_task"),
+                F.monotonically_increasing_id().alias("_pos"))
+    per_task = ordered.groupBy("_task", "partition").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("partition").orderBy("_task") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.select("_task", "partition", "_first",
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = ordered.join(starts, ["_task", "partition"]) \
+        .select("*", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("_n"))
     base_micros = F.lit(stats["last"]) if stats["last"] is not None else \
         F.unix_micros(F.current_timestamp())
     first_obs = encoded.agg(F.min("observed_at")).scalar()

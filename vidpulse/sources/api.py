@@ -33,6 +33,10 @@ from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
 # Statuses after which the same request is tried again.
 RETRYABLE = {500, 502, 503, 504}
 
+# Resource and parameter names of the video API, as it defines them.
+PLAYLIST_ITEMS = "playlistItems"
+VIDEOS = "videos"
+
 
 class HttpTransport:
     """GET ``<base_url>/<resource>?<params>&key=<api_key>`` and return (status, text)."""
@@ -88,7 +92,7 @@ def crawl_playlist(transport, run_id: int, playlist_id: str, max_attempts: int =
                       "maxResults": str(page_size)}
             if token:
                 params["pageToken"] = token
-            status, body = transport.get("playlistItems", params)
+            status, body = transport.get(PLAYLIST_ITEMS, params)
             yield (_response_id(run_id, playlist_id, page, attempt), run_id, playlist_id, token,
                    _now(), status, body)
             if status not in RETRYABLE:
@@ -156,7 +160,7 @@ def fetch_video(transport, run_id: int, video_id: str, max_attempts: int = 3) ->
             params = {"part": "snippet,statistics", "id": video_id}
             if token:
                 params["pageToken"] = token
-            status, body = transport.get("videos", params)
+            status, body = transport.get(VIDEOS, params)
             yield (_response_id(run_id, "video", video_id, page, attempt), run_id, video_id,
                    token, _now(), status, body)
             if status not in RETRYABLE:

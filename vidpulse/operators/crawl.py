@@ -55,7 +55,11 @@ def page_chain(parsed: DataFrame) -> DataFrame:
     pages sharing a token. Chains of any length are ranked by pointer doubling.
     """
     ok = parsed.where("ok")
-    chosen = chosen_pages(parsed)
+    # The chain needs only each page's identity and tokens; materialize that once
+    # so the JSON bodies are not parsed again for every use below.
+    slim = graph.materialize(parsed.where("ok").select(
+        "fetch_id", "run_id", "playlist_id", "page_token", "next_token", "fetched_at", "ok"))
+    chosen = chosen_pages(slim)
     links = (chosen.alias("a")
              .join(chosen.alias("b"),
                    (F.col("a.run_id") == F.col("b.run_id"))

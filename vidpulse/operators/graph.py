@@ -18,6 +18,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from there."""
+    return _cut(df)
+
+
 def chain_positions(nodes: DataFrame, succ: DataFrame, roots: DataFrame,
                     max_length: int) -> DataFrame:
     """Distance from a root along successor links, for every node reached.

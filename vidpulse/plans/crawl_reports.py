@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.operators import crawl
+from vidpulse.operators import crawl, graph
 from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
 from vidpulse.session import new_work_dir
 from vidpulse.sources import tables
@@ -40,6 +40,7 @@ def playlist_pages_scan(spark: SparkSession, tables_dir: str,
     """
     side_outputs = side_outputs or new_work_dir(spark, "playlist_scan")
     parsed, chain = _chain(spark, tables_dir)
+    chain = graph.materialize(chain)
     crawl.quarantined_items(chain).write.mode("overwrite").parquet(
         f"{side_outputs}/quarantined_items")
     crawl.broken_crawls(chain, parsed).write.mode("overwrite").parquet(
@@ -70,7 +71,7 @@ def video_details_fetch(spark: SparkSession, tables_dir: str,
     """
     side_outputs = side_outputs or new_work_dir(spark, "video_fetch")
     landed = _video_pages(spark, tables_dir)
-    items = crawl.video_items(landed)
+    items = graph.materialize(crawl.video_items(landed))
     items.where(~F.col("accepted")).write.mode("overwrite").parquet(
         f"{side_outputs}/quarantined_items")
     crawl.failed_video_requests(landed).write.mode("overwrite").parquet(

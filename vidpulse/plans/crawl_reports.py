@@ -22,7 +22,7 @@ def _video_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _chain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed = crawl.parse_playlist_pages(_playlist_pages(spark, tables_dir))
+    parsed = graph.materialize(crawl.parse_playlist_pages(_playlist_pages(spark, tables_dir)))
     return parsed, crawl.page_chain(parsed)
 
 

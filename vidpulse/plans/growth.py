@@ -7,7 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.operators import growth
+from vidpulse.operators import graph, growth
 from vidpulse.plans import topic_reports
 
 # First day held out from training when forecasting.
@@ -20,15 +20,18 @@ GROWTH_LABELS = ["viral", "steady", "stalled"]
 def view_growth_forecast(spark: SparkSession, tables_dir: str,
                          split_day: str = FORECAST_SPLIT_DAY) -> DataFrame:
     """Forecast each video's views on its next observed day from its history."""
-    return growth.forecast_next_day(topic_reports.daily_video_counters(spark, tables_dir),
-                                    split_day)
+    daily = graph.materialize(topic_reports.daily_video_counters(spark, tables_dir))
+    return growth.forecast_next_day(daily, split_day)
 
 
 def video_growth_clusters(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Cluster videos by growth shape (overall rate, late rate, idle share) into
     viral, steady and stalled groups with k-means on standardized features."""
-    profiles = growth.growth_profiles(topic_reports.daily_video_counters(spark, tables_dir)) \
-        .na.fill({"late_growth_per_day": 0.0})
+    # Fitting the scaler and k-means passes over the profiles several times;
+    # compute them once.
+    profiles = graph.materialize(
+        growth.growth_profiles(topic_reports.daily_video_counters(spark, tables_dir))
+        .na.fill({"late_growth_per_day": 0.0}))
     cols = ["growth_per_day", "late_growth_per_day", "idle_share"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,

@@ -4,6 +4,8 @@ from collections import Counter
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vidpulse.functions import csvtext
@@ -227,3 +229,23 @@ def test_table_preview(spark, medium):
 
 def test_line_state_regexes_are_anchored():
     assert csvtext._OPEN_FROM_OUTSIDE.endswith("\\z")
+
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.text(alphabet='a",\\ 1', max_size=12), min_size=1, max_size=8),
+                min_size=1, max_size=4))
+def test_line_reader_matches_character_reader_on_generated_lines(spark, files):
+    # Made-up file contents: arbitrary lines over quotes, backslashes and commas.
+    rows = [(f"w/updated_at=2024-01-0{i % 9 + 1}/f{i}.csv", n + 1, line)
+            for i, lines in enumerate(files) for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = Counter((r.file_path, r.first_line, r.video_id, r.title, r.views)
+                  for r in wsrc.records_from_lines(df).collect())
+    want = Counter()
+    for i, lines in enumerate(files):
+        path = f"w/updated_at=2024-01-0{i % 9 + 1}/f{i}.csv"
+        for start, fields in _parse_file([(n + 1, line) for n, line in enumerate(lines)]):
+            fields = fields + [None] * 5
+            want[(path, start, fields[0], fields[1], _int(fields[2]))] += 1
+    assert got == want

@@ -115,3 +115,48 @@ def test_csv_export_round_trip(spark, rows):
     warehouse.write_partitions(df, path)
     back = {r.video_id: tuple(r) for r in warehouse.read_partitions(spark, path).collect()}
     assert back == {r[0]: tuple(r) for r in df.collect()}
+
+
+def _delimited_by_hand(text):
+    import re
+    parts = text.split(', "')
+
+    def raw(k):
+        if k >= len(parts):
+            return None
+        pieces = parts[k].split(": ")
+        return pieces[1] if len(pieces) > 1 else None
+
+    def integer(v):
+        if v is None:
+            return None
+        v = v.strip(" ")
+        if re.fullmatch(r"[+-]?[0-9]+", v) and -2**63 <= int(v) < 2**63:
+            return int(v)
+        return None
+
+    d = raw(5)
+    stamp = None
+    if d is not None:
+        d = d.split("}")[0][1:20]
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", d):
+            try:
+                stamp = dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                stamp = None
+    return (raw(0), raw(1), integer(raw(2)), integer(raw(3)), integer(raw(4)), stamp)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(
+    st.text(alphabet=': ,"}{12a-', max_size=60),
+    st.builds(lambda t, v: json.dumps(dict(BASE, TITLE=t, VIEWS=v)),
+              st.text(alphabet=': ,"a', max_size=15), st.integers(-10**20, 10**20))),
+    min_size=1, max_size=40))
+def test_delimited_fields_follow_the_positional_rules(spark, texts):
+    # Made-up message texts, some in the producer's layout and some arbitrary.
+    df = _topic(spark, [t.encode() for t in texts])
+    got = {r.offset: tuple(r)[1:] for r in df.select(
+        "offset", *messages.delimited_fields(F.col("value"))).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _delimited_by_hand(t), t

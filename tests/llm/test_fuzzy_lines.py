@@ -48,7 +48,7 @@ def test_equals_all_pairs(spark):
     docs = spark.createDataFrame(
         [(d, "\n".join(lines[d, n] for n in range(4)), "", 0) for d in range(40)], SCHEMA)
     marked = fuzzy_lines.line_fingerprints(docs).collect()
-    bits = {(r["doc_id"], r["line_no"]): r["node"]["bits"] & (1 << 64) - 1 for r in marked}
+    bits = {(r["doc_id"], r["line_no"]): r["bits"] & (1 << 64) - 1 for r in marked}
     found = fuzzy_lines.drop_repeated_lines(docs).collect()
     gone = {(r["doc_id"], n) for r in found for n in r["removed_lines"]}
     expected = plain_result(lines, bits)

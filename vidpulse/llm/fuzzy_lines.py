@@ -50,42 +50,45 @@ def _fingerprint(sums: list[Column], words: Column) -> Column:
 
 
 def line_fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``line_no`` and ``node`` of each line of enough words.
+    """``doc_id``, ``text_key``, ``line_no``, ``node`` and ``bits`` of each line of enough words.
 
-    ``node`` holds the line's SimHash and a hash of its normalised text, which stands for
-    the text.
+    ``node`` is a hash of the line's normalised text, which stands for the text, and
+    ``bits`` its SimHash.
     """
-    words = _lines(docs).select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("hash"),
+    words = _lines(docs).select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("node"),
                                 F.split("line", " ").alias("words")).where(
         F.size("words") >= min_words)
-    votes = words.select("doc_id", "text_key", "line_no", "hash", F.explode("words").alias("word"))
+    votes = words.select("doc_id", "text_key", "line_no", "node", F.explode("words").alias("word"))
     votes = votes.withColumn("word", F.xxhash64("word"))
     both = 1 << 32 | 1
     sums = [F.sum(F.shiftrightunsigned("word", bit).bitwiseAND(both)).alias(f"votes{bit}")
             for bit in range(32)]
-    counted = votes.groupBy("doc_id", "text_key", "line_no", "hash").agg(
+    counted = votes.groupBy("doc_id", "text_key", "line_no", "node").agg(
         F.count(F.lit(1)).alias("n"), *sums)
     bits = _fingerprint([F.col(f"votes{bit}") for bit in range(32)], F.col("n"))
-    return counted.select("doc_id", "text_key", "line_no",
-                          F.struct(bits.alias("bits"), "hash").alias("node"))
+    return counted.select("doc_id", "text_key", "line_no", "node", bits.alias("bits"))
 
 
-def _similar_texts(docs: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of nodes whose lines are alike by edit distance."""
-    near = materialize(pairs.where(
-        F.bit_count(F.col("u.bits").bitwiseXOR(F.col("v.bits"))) <= MAX_DISTANCE))
+def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
+                   min_similarity: float) -> DataFrame:
+    """The pairs of nodes whose fingerprints, and then lines, are alike."""
+    near = materialize(
+        pairs.join(nodes.select(F.col("node").alias("u"), F.col("bits").alias("bits_u")), "u")
+        .join(nodes.select(F.col("node").alias("v"), F.col("bits").alias("bits_v")), "v")
+        .where(F.bit_count(F.col("bits_u").bitwiseXOR(F.col("bits_v"))) <= MAX_DISTANCE)
+        .select("u", "v"))
     if near.isEmpty():
         return near
-    needed = materialize(near.select(F.col("u.hash").alias("hash"))
-                         .unionByName(near.select(F.col("v.hash").alias("hash"))).distinct())
+    needed = materialize(near.select(F.col("u").alias("hash"))
+                         .unionByName(near.select(F.col("v").alias("hash"))).distinct())
     # A short list goes to the lines; otherwise both are shuffled.
     wanted = F.broadcast(needed) if needed.count() <= BROADCAST_LINES else needed
     texts = materialize(_lines(docs).select("line", F.xxhash64("line").alias("hash"))
                         .join(wanted, "hash", "left_semi").distinct())
     compared = (near.join(texts.select(F.col("hash").alias("hash_u"), F.col("line").alias("a")),
-                          F.col("u.hash") == F.col("hash_u"))
+                          F.col("u") == F.col("hash_u"))
                 .join(texts.select(F.col("hash").alias("hash_v"), F.col("line").alias("b")),
-                      F.col("v.hash") == F.col("hash_v")))
+                      F.col("v") == F.col("hash_v")))
     longest = F.greatest(F.length("a"), F.length("b"))
     edits = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
     return compared.withColumn("edits", edits).where("levenshtein(a, b, edits) >= 0").select("u", "v")
@@ -100,13 +103,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     ``kept_line_no`` of the occurrence that stays.
     """
     lines = materialize(line_fingerprints(docs, min_words))
-    nodes = lines.select("node").distinct()
-    blocks = [F.shiftrightunsigned("node.bits", start).bitwiseAND((1 << width) - 1)
+    nodes = materialize(lines.groupBy("node").agg(F.min("bits").alias("bits")))
+    blocks = [F.shiftrightunsigned("bits", start).bitwiseAND((1 << width) - 1)
               for start, width in BLOCKS]
     keys = [F.lit(number << 26).bitwiseOR(F.shiftleft(blocks[a], 13)).bitwiseOR(blocks[b])
             for number, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
     buckets = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    groups = bucket_groups(buckets, lambda pairs: _similar_texts(docs, pairs, min_similarity))
+    groups = bucket_groups(buckets, lambda pairs: _similar_texts(docs, nodes, pairs,
+                                                                  min_similarity))
     grouped = lines.join(groups, "node", "left").select(
         "doc_id", "text_key", "line_no", F.coalesce("component", "node").alias("component"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line_no")

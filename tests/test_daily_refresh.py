@@ -81,3 +81,17 @@ def test_appended_offsets_continue_each_partition_in_publish_order(spark, medium
         assert all(a.timestamp <= b.timestamp for a, b in zip(rs, rs[1:]))
     max_ts = existing.agg(F.max("timestamp")).first()[0]
     assert min(r.timestamp for r in rows) > max_ts
+
+
+def test_offsets_stay_distinct_when_range_bounds_vary(spark, medium, scratch):
+    # One sampled row per partition makes every computation choose other bounds.
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        published = dr.publish_snapshot_messages(spark, medium, f"{scratch}/appended").count()
+        appended = spark.read.parquet(f"{scratch}/appended")
+        assert appended.count() == published
+        assert appended.select("partition", "offset").distinct().count() == published
+    finally:
+        spark.conf.set(setting, before)

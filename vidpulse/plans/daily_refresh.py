@@ -14,6 +14,7 @@ wins, and the export and the warehouse replace whole dates with equal content.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions import messages
 from vidpulse.operators import crawl, store, topic_audit
+from vidpulse.operators.graph import materialize
 from vidpulse.plans import crawl_reports
 from vidpulse.schemas import STORE_COLUMNS, TOPIC_SCHEMA
 from vidpulse.session import new_work_dir
@@ -61,10 +63,13 @@ def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame
     # each task numbers its rows, and a small table of per-task counts gives
     # every task's starting offset within each topic partition.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = placed.repartitionByRange(n, "partition", *_PUBLISH_ORDER) \
-        .sortWithinPartitions("partition", *_PUBLISH_ORDER) \
+    # The range bounds come from a sample that differs between computations, so the
+    # rows are computed once and both uses read that copy.
+    ordered = materialize(
+        placed.repartitionByRange(n, "partition", *_PUBLISH_ORDER)
+        .sortWithinPartitions("partition", *_PUBLISH_ORDER)
         .select("*", F.spark_partition_id().alias("_task"),
-                F.monotonically_increasing_id().alias("_pos"))
+                F.monotonically_increasing_id().alias("_pos")))
     per_task = ordered.groupBy("_task", "partition").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("partition").orderBy("_task") \
@@ -74,8 +79,8 @@ def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame
     numbered = ordered.join(starts, ["_task", "partition"]) \
         .select("*", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("_n"))
     base_micros = F.lit(stats["last"]) if stats["last"] is not None else \
-        F.unix_micros(F.current_timestamp())
-    first_obs = encoded.agg(F.min("observed_at")).scalar()
+        F.lit(time.time_ns() // 1000)
+    first_obs = ordered.agg(F.min("observed_at")).scalar()
     offset = F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_n")
     rows = numbered.join(last_offsets, "partition", "left").select(
         "key", "value", F.lit(name).alias("topic"), "partition", offset.alias("offset"),
@@ -84,7 +89,6 @@ def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame
         .alias("timestamp"),
         F.lit(1).alias("timestampType"),
         "run_id", "playlist_id", "page_no", "position")
-    rows = rows.persist()
     rows.select(*TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(folder)
     return rows
 
@@ -138,7 +142,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, work: str | None = None,
 
     collected = crawl_reports.collect_video_snapshots(spark, tables_dir)
     existing = _existing_topic(spark, tables_dir, appended)
-    append_to_topic(spark, snapshot_messages(collected), existing, appended).unpersist()
+    append_to_topic(spark, snapshot_messages(collected), existing, appended)
 
     stream = topic_stream(spark, tables.table_path(tables_dir, "topic_messages")).unionByName(
         topic_stream(spark, appended))

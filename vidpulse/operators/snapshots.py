@@ -21,16 +21,20 @@ SNAPSHOT_FIELDS = ["title", "views", "comments", "likes"]
 COUNTERS = ["views", "comments", "likes"]
 
 
-def first_snapshots(valid: DataFrame) -> DataFrame:
+def first_snapshots(valid: DataFrame, with_arrival: bool = False) -> DataFrame:
     """The first arriving valid message of each video, as a keyed-table row.
 
+    ``with_arrival`` adds the message's place in arrival order.
+
     ``updated_at`` is the date of the message's poller time. Later messages never
     change the row, whatever their time or counters; copies are harmless.
     """
+    arrival = ["arrived_at", "partition", "offset", "topic"] if with_arrival else []
     first = valid.groupBy("video_id").agg(
-        F.min_by(F.struct(*SNAPSHOT_FIELDS, "observed_at"), arrival_order()).alias("m"))
+        F.min_by(F.struct(*SNAPSHOT_FIELDS, "observed_at", *arrival), arrival_order()).alias("m"))
     return first.select("video_id", *[F.col(f"m.{c}").alias(c) for c in SNAPSHOT_FIELDS],
-                        F.to_date("m.observed_at").alias("updated_at"))
+                        F.to_date("m.observed_at").alias("updated_at"),
+                        *[F.col(f"m.{c}").alias(c) for c in arrival])
 
 
 def latest_snapshots(valid: DataFrame) -> DataFrame:

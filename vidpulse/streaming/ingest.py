@@ -2,9 +2,10 @@
 
 Each micro-batch is decoded once and feeds every sink of the batch:
 
-* the keyed table gets each new video's first valid message of the batch, after
-  an anti-join against the keys written by the seed and by earlier batches, so a
-  stored row is never changed and a replayed batch adds nothing new;
+* the keyed table gets the batch's first valid message of each video that the seed
+  doesn't hold, with its place in arrival order. Reading the table takes the earliest
+  of these, so the result doesn't depend on how the topic was cut into batches, and a
+  replayed batch adds nothing new;
 * invalid messages go to a rejects table with their reason;
 * optionally, every decoded row goes to a log (kept as Parquet and, on request,
   printed untruncated).
@@ -43,23 +44,29 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 
+ARRIVAL_FIELDS = [f for f in DECODED_SCHEMA if f.name in ("arrived_at", "partition", "offset",
+                                                         "topic")]
+
+
 class KeyedStore:
-    """The keyed table as seed rows plus one folder of inserted rows per batch."""
+    """The keyed table as seed rows plus one folder of first messages per batch."""
 
     def __init__(self, root: str):
-        self.folders = BatchFolders(f"{root.rstrip('/')}/rows", STORE_SCHEMA)
+        self.folders = BatchFolders(f"{root.rstrip('/')}/rows",
+                                    T.StructType(STORE_SCHEMA.fields + ARRIVAL_FIELDS))
         self.rejects = BatchFolders(f"{root.rstrip('/')}/rejects", REJECT_SCHEMA)
 
     def seed_once(self, stored: DataFrame) -> None:
         spark = stored.sparkSession
         if not path_exists(spark, f"{self.folders.root}/batch=-1/_SUCCESS"):
-            self.folders.seed(stored.select(*STORE_COLUMNS))
+            missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_FIELDS]
+            self.folders.seed(stored.select(*STORE_COLUMNS, *missing))
 
     def insert_first_snapshots(self, decoded: DataFrame, batch_id: int) -> None:
         spark = decoded.sparkSession
-        candidates = snapshots.first_snapshots(decoded.where("valid"))
-        known = self.folders.read(spark, before=batch_id).select("video_id")
-        self.folders.write(candidates.join(known, "video_id", "left_anti"), batch_id)
+        candidates = snapshots.first_snapshots(decoded.where("valid"), with_arrival=True)
+        seeded = self.folders.read(spark, before=0).select("video_id")
+        self.folders.write(candidates.join(seeded, "video_id", "left_anti"), batch_id)
 
     def write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
         self.rejects.write(decoded.where(~F.col("valid")).select(
@@ -67,7 +74,10 @@ class KeyedStore:
             F.col("reject_reason").alias("reason"), "value"), batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self.folders.read(spark).select(*STORE_COLUMNS)
+        rows = self.folders.read(spark)
+        first = rows.where("batch >= 0").groupBy("video_id").agg(
+            F.min_by(F.struct(*STORE_COLUMNS), messages.arrival_order()).alias("row"))
+        return rows.where("batch < 0").select(*STORE_COLUMNS).unionByName(first.select("row.*"))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return self.rejects.read(spark).drop("batch")
@@ -159,9 +169,8 @@ def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a ``JsonLinesConnection`` received, repeats collapsed."""
     schema = ("topic string, partition int, offset bigint, video_id string, title string, "
               "views bigint, comments bigint, likes bigint, observed_at string")
-    if not os.path.isdir(folder) or not any(n.endswith(".jsonl") for n in os.listdir(folder)):
-        return spark.createDataFrame([], schema).select(
-            *CALLBACK_COLUMNS[:-1], F.col("observed_at").try_cast("timestamp_ntz").alias("observed_at"))
-    rows = spark.read.schema(schema).json(f"{folder}/*.jsonl")
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"{folder} is missing: the workers must write to a shared folder")
+    rows = spark.read.schema(schema).json(folder)
     return rows.dropDuplicates(["topic", "partition", "offset"]).select(
         *CALLBACK_COLUMNS[:-1], F.col("observed_at").try_cast("timestamp_ntz").alias("observed_at"))

@@ -160,3 +160,22 @@ def test_delimited_fields_follow_the_positional_rules(spark, texts):
         "offset", *messages.delimited_fields(F.col("value"))).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _delimited_by_hand(t), t
+
+
+def test_only_whole_objects_and_exact_texts_are_read(spark):
+    from vidpulse.functions import pages
+
+    # Made-up message bodies.
+    texts = ['{"VIDEO_ID": "a"} junk', '{"VIDEO_ID": "a"}, {"VIDEO_ID": "b"}', ' {"VIDEO_ID": "a"}\n',
+             '{"VIDEO_ID": "a", "DATE": "2026-03-01 07:10:38\\n"}']
+    topic = spark.createDataFrame(
+        [("t", 0, i, bytearray(text, "utf-8")) for i, text in enumerate(texts)],
+        "topic string, partition int, offset long, value binary").withColumn(
+        "timestamp", F.current_timestamp())
+    rows = {r["offset"]: r for r in messages.decode_messages(topic).collect()}
+    assert [rows[i]["valid"] for i in range(4)] == [False, False, True, True]
+    assert rows[3]["observed_at"] is None
+    body = spark.createDataFrame([('{"a": "12\\n", "b": "12"}',)], "body string")
+    parsed = pages.parse_body(F.col("body"))
+    assert tuple(body.select(pages.counter_text(parsed, "$.a"),
+                             pages.counter_text(parsed, "$.b")).first()) == (None, 12)

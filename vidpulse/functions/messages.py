@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.functions import timecols
+from vidpulse.functions.pages import parse_object
 from vidpulse.schemas import POLLER_UTC_OFFSET_HOURS
 
 # Field names of a message, in the order the producer writes them.
 MESSAGE_FIELDS = ["VIDEO_ID", "TITLE", "VIEWS", "COMMENTS", "LIKES", "DATE"]
 
 # Poller time as written: date, time and an optional fraction of 1 to 6 digits.
-POLLER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+POLLER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Reasons for refusing a message, in the order they are checked.
 REJECT_REASONS = ["null_value", "not_utf8", "not_json", "no_video_id"]
@@ -64,7 +65,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     staged = topic.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"), "value",
         utf8.alias("_utf8"),
-        F.when(text.rlike(_OBJECT_START), F.try_parse_json(text)).alias("_v"),
+        parse_object(text).alias("_v"),
     )
     v = F.col("_v")
     video_id = _json_string(v, "$.VIDEO_ID")
@@ -138,7 +139,7 @@ def encode_message(video_id: Column, title: Column, views: Column, comments: Col
 DELIMITED_FIELD_SEPARATOR = ', "'
 DELIMITED_KEY_SEPARATOR = ": "
 DELIMITED_RECORD_END = "}"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 _SECONDS_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 

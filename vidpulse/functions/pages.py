@@ -13,14 +13,25 @@ from pyspark.sql import functions as F
 from vidpulse.functions import timecols
 
 _OBJECT_START = r"^[ \t\n\r]*\{"
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 # ISO-8601 instants as the API writes them, with an optional fraction and 'Z'.
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?$"
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?\z"
+
+
+def parse_object(text: Column) -> Column:
+    """Variant of text that is one JSON object and nothing else; otherwise NULL.
+
+    The parser stops after the first value, so the text is read as the only element
+    of an array.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(text.rlike(_OBJECT_START) & single, F.variant_get(listed, "$[0]", "variant"))
 
 
 def parse_body(body: Column) -> Column:
     """Variant of a JSON object body; NULL when the body is not a JSON object."""
-    return F.when(body.rlike(_OBJECT_START), F.try_parse_json(body))
+    return parse_object(body)
 
 
 def json_type(variant: Column, path: str) -> Column:

@@ -249,3 +249,21 @@ def test_line_reader_matches_character_reader_on_generated_lines(spark, files):
             fields = fields + [None] * 5
             want[(path, start, fields[0], fields[1], _int(fields[2]))] += 1
     assert got == want
+
+
+def test_registration_follows_the_folder(spark, scratch):
+    from vidpulse.sources import warehouse
+
+    current = spark.catalog.currentDatabase()
+    database = "moved_" + os.path.basename(scratch).replace("-", "_").lower()
+    schema = "video_id string, title string, views long, comments long, likes long, updated_at date"
+    try:
+        for n in (1, 2):
+            row = spark.createDataFrame([(f"v{n}", "t", n, 0, 0, None)], schema)
+            warehouse.write_partitions(row, f"{scratch}/{n}", mode="overwrite")
+            warehouse.register_table(spark, database, f"{scratch}/{n}")
+            assert spark.catalog.currentDatabase() == database
+            assert [r["video_id"] for r in spark.sql("SELECT * FROM video_stats").collect()] == [f"v{n}"]
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+        spark.sql(f"DROP DATABASE {database} CASCADE")

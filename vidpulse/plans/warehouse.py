@@ -96,10 +96,14 @@ def warehouse_database(spark: SparkSession, tables_dir: str,
 
 def describe_table(spark: SparkSession, tables_dir: str,
                    database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Columns, types and partition key of the registered warehouse table."""
-    path = new_work_dir(spark, "warehouse") + "/video_stats"
-    land_warehouse(spark, tables_dir, path)
-    qualified = warehouse.register_table(spark, database, path)
+    """Columns, types and partition key of the registered warehouse table.
+
+    A table that isn't registered yet is registered over an empty folder, as its
+    columns don't depend on its files.
+    """
+    qualified = f"{database}.{warehouse.WAREHOUSE_TABLE}"
+    if not spark.catalog.tableExists(qualified):
+        warehouse.register_table(spark, database, new_work_dir(spark, "warehouse") + "/video_stats")
     return warehouse.describe_columns(spark, qualified)
 
 

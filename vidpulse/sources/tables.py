@@ -12,17 +12,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting with which a user asks for scans to be dealt out anew.
+SCAN_PARTITIONS = "vidpulse.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the session has task slots.
+    """Deal a scan out to the number of partitions that the session asks for.
 
-    A landed table made of a few large row groups scans with few tasks; the
-    decoding that follows is CPU-bound, so such a scan is spread round-robin.
-    Scans of many files already have enough splits and are left alone.
+    A landed table made of a few large row groups scans with few tasks, however slow
+    the decoding that follows. Setting ``vidpulse.scan.partitions`` then shuffles the
+    raw rows round-robin. Without it, the default, scans stay as they are.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -86,14 +86,23 @@ def _sql_identifier(name: str) -> str:
 
 def register_table(spark: SparkSession, database: str, path: str,
                    table: str = WAREHOUSE_TABLE) -> str:
-    """Create the database if missing and an external CSV table over ``path``,
-    partitioned by ``updated_at``; then register the partitions found on disk."""
+    """Create the database if missing, make it current, and register an external CSV
+    table over ``path``, partitioned by ``updated_at``, with the partitions found there.
+
+    A table that was registered over another folder is registered anew.
+    """
     db = _sql_identifier(database)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.catalog.setCurrentDatabase(database)
     name = f"{db}.{_sql_identifier(table)}"
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        wanted = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+            .makeQualified(folder).toUri().getPath()
+        if jvm.org.apache.hadoop.fs.Path(table_location(spark, name)).toUri().getPath() != wanted:
+            spark.sql(f"DROP TABLE {name}")  # an external table's files stay
     columns = ", ".join(f"{_sql_identifier(f.name)} {f.dataType.simpleString()}"
                         for f in STORE_SCHEMA.fields)
     options = ", ".join(f"{_sql_literal(k)} {_sql_literal(v)}" for k, v in CSV_READ_OPTIONS.items())

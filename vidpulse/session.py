@@ -44,14 +44,15 @@ def build_session(master: str | None = None, app_name: str = "vidpulse",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a new local
-    folder is created and registered as the checkpoint folder, which is only
-    appropriate for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local run gets a
+    new local folder, and any other run an error.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="vidpulse-work-")
         _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if not spark.sparkContext.getCheckpointDir():

@@ -56,7 +56,11 @@ class LanguageModel:
         by_length: dict[int, dict] = defaultdict(dict)
         for gram, counts in ngrams.items():
             by_length[len(gram)][gram] = counts
-        self.ngrams = {n: _log_frequencies(by_length[n], languages) for n in sorted(by_length)}
+        self.ngrams = {}
+        for n, counts in by_length.items():
+            scores = _log_frequencies(counts, languages)
+            places = {gram: place for place, gram in enumerate(scores)}
+            self.ngrams[n] = places, np.array(list(scores.values()))
         self.cache: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
@@ -67,10 +71,10 @@ class LanguageModel:
         if word in self.known:
             return self.known[word]
         for n in range(LONGEST_NGRAM, 0, -1):
-            level = self.ngrams.get(n, {})
-            found = [level[gram] for gram in _ngrams(word, n) if gram in level]
+            places, scores = self.ngrams.get(n, ({}, None))
+            found = [places[gram] for gram in _ngrams(word, n) if gram in places]
             if found:
-                return np.mean(found, axis=0)
+                return scores[found].sum(axis=0) / len(found)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:

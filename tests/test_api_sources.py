@@ -1,5 +1,6 @@
 import json
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from vidpulse.operators import crawl
@@ -94,3 +95,23 @@ def test_land_crawl_feeds_collection(spark, scratch):
     collected = crawl.collect_snapshots(items, details)
     assert sorted((r.playlist_id, r.video_id, r.views) for r in collected.collect()) == \
         [("PL1", "v1", 10), ("PL1", "v3", 7), ("PL2", "v1", 10)]
+
+
+class TaskTransport:
+    """Answers each request with the number of the task that made it."""
+
+    def get(self, resource, params):
+        return 200, json.dumps({"task": TaskContext.get().partitionId()})
+
+
+def test_several_tasks_fetch(spark):
+    ids = spark.range(200).select(F.col("id").cast("string").alias("video_id"))
+    playlists = ids.select(F.col("video_id").alias("playlist_id"), F.lit(True).alias("active"))
+    for landed in (api.fetch_video_pages(ids, TaskTransport(), 7, tasks=5),
+                   api.crawl_playlists(playlists, TaskTransport(), 7, tasks=5)):
+        rows = landed.select("body").collect()
+        assert len(rows) == 200 and len(set(rows)) == 5
+
+
+def test_request_rate_is_shared_by_the_tasks():
+    assert api.HttpTransport("http://api.invalid", "made-up", requests_per_second=8, tasks=4).pause == 0.5

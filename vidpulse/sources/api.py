@@ -33,20 +33,25 @@ from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
 # Statuses after which the same request is tried again.
 RETRYABLE = {500, 502, 503, 504}
 
+FETCH_TASKS = 16  # that call the API side by side
+
 # Resource and parameter names of the video API, as it defines them.
 PLAYLIST_ITEMS = "playlistItems"
 VIDEOS = "videos"
 
 
 class HttpTransport:
-    """GET ``<base_url>/<resource>?<params>&key=<api_key>`` and return (status, text)."""
+    """GET ``<base_url>/<resource>?<params>&key=<api_key>`` and return (status, text).
+
+    ``requests_per_second`` holds for all ``tasks`` that fetch side by side together.
+    """
 
     def __init__(self, base_url: str, api_key: str, timeout: float = 30.0,
-                 requests_per_second: float | None = None):
+                 requests_per_second: float | None = None, tasks: int = FETCH_TASKS):
         self.base_url = base_url.rstrip("/")
         self.api_key = api_key
         self.timeout = timeout
-        self.pause = 1.0 / requests_per_second if requests_per_second else 0.0
+        self.pause = tasks / requests_per_second if requests_per_second else 0.0
 
     def get(self, resource: str, params: dict[str, str]) -> tuple[int, str]:
         if self.pause:
@@ -173,11 +178,12 @@ def fetch_video(transport, run_id: int, video_id: str, max_attempts: int = 3) ->
         page += 1
 
 
-def fetch_video_pages(ids: DataFrame, transport, run_id: int, max_attempts: int = 3) -> DataFrame:
+def fetch_video_pages(ids: DataFrame, transport, run_id: int, max_attempts: int = 3,
+                      tasks: int = FETCH_TASKS) -> DataFrame:
     """Land video-detail responses for the distinct ``video_id`` values of ``ids``.
 
-    Ids are de-duplicated and spread by hash, then each task fetches its ids with
-    one transport.
+    Ids are de-duplicated and dealt to ``tasks`` tasks by hash, however few they are, then
+    each task fetches its ids with one transport.
     """
     distinct = ids.select("video_id").where("video_id IS NOT NULL").distinct()
     columns = VIDEO_PAGES_SCHEMA.fieldNames()
@@ -188,12 +194,12 @@ def fetch_video_pages(ids: DataFrame, transport, run_id: int, max_attempts: int
                     for r in fetch_video(transport, run_id, vid, max_attempts)]
             yield pd.DataFrame(rows, columns=columns)
 
-    return distinct.mapInPandas(fetch, VIDEO_PAGES_SCHEMA)
+    return distinct.repartition(tasks, "video_id").mapInPandas(fetch, VIDEO_PAGES_SCHEMA)
 
 
-def crawl_playlists(playlists: DataFrame, transport, run_id: int,
-                    max_attempts: int = 3) -> DataFrame:
-    """Crawl the active playlists of a registry table, spread over tasks by id.
+def crawl_playlists(playlists: DataFrame, transport, run_id: int, max_attempts: int = 3,
+                    tasks: int = FETCH_TASKS) -> DataFrame:
+    """Crawl the active playlists of a registry table, spread over ``tasks`` tasks by id.
 
     The registry stays distributed: ids are hash-partitioned and each task crawls
     its playlists one after another, so no id list passes through the driver.
@@ -207,4 +213,4 @@ def crawl_playlists(playlists: DataFrame, transport, run_id: int,
                     for r in crawl_playlist(transport, run_id, pid, max_attempts)]
             yield pd.DataFrame(rows, columns=columns)
 
-    return ids.repartition("playlist_id").mapInPandas(crawl, PLAYLIST_PAGES_SCHEMA)
+    return ids.repartition(tasks, "playlist_id").mapInPandas(crawl, PLAYLIST_PAGES_SCHEMA)

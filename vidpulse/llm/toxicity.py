@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.llm.language_id import held_out
@@ -130,20 +130,17 @@ def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
                  lexicon_size: int = LEXICON_SIZE) -> ToxicGrammar:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows where either is null are left out.
 
-    At most ``texts`` distinct texts of each label, chosen by hash, and ``lexicon_size``
-    entries are used, whatever the size of ``labelled``. A word is learned if it occurs in
-    enough toxic texts and far more often there than elsewhere. Without toxic texts, nothing
-    is learned and all scores are low.
+    About ``texts`` distinct texts of each label at most, chosen by hash, and ``lexicon_size``
+    entries are used, whatever the size of ``labelled``. A text labelled both ways counts as
+    toxic. A word is learned if it occurs in enough toxic texts and far more often there than
+    elsewhere. Without toxic texts, nothing is learned and all scores are low.
     """
-    place = F.xxhash64("text", F.lit("sample"))
     labelled = (labelled.where("text is not null and toxic in (0, 1)")
                 .select("text", F.col("toxic").cast("int").alias("toxic")))
     sizes = labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
-    share = F.pmod(place, F.lit(1_000_003)) / 1_000_003
-    sample = materialize(
-        labelled.join(sizes, "toxic").where(share * F.col("n") < 1.2 * texts)
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("toxic").orderBy(place)))
-        .where(F.col("place") <= texts).select("text", "toxic").dropDuplicates(["text"]))
+    share = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 50)) / (1 << 50)
+    sample = materialize(labelled.join(sizes, "toxic").where(share * F.col("n") < texts)
+                         .groupBy("text").agg(F.max("toxic").alias("toxic")))
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if not totals.get(1):
         return ToxicGrammar()

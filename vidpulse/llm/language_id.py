@@ -100,13 +100,18 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    """At most so many texts of each language, chosen by hash."""
+    """At most so many distinct texts of each language, chosen by hash.
+
+    The sizes, one row per language, go to the texts, so that only the sample is shuffled.
+    """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     place = F.xxhash64("text", F.lit("sample"))
     share = F.pmod(place, F.lit(1_000_003)) / 1_000_003
     order = Window.partitionBy("lang").orderBy(place)
-    return (labelled.join(sizes, "lang").where(share * F.col("docs") < 1.2 * docs_per_language)
+    return (labelled.join(F.broadcast(sizes), "lang")
+            .where(share * F.col("docs") < 1.2 * docs_per_language)
+            .select("text", "lang").distinct()
             .withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= docs_per_language).select("text", "lang"))
 

@@ -139,7 +139,8 @@ def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
                 .select("text", F.col("toxic").cast("int").alias("toxic")))
     sizes = labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
     share = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 50)) / (1 << 50)
-    sample = materialize(labelled.join(sizes, "toxic").where(share * F.col("n") < texts)
+    sample = materialize(labelled.join(F.broadcast(sizes), "toxic")  # two rows
+                         .where(share * F.col("n") < texts)
                          .groupBy("text").agg(F.max("toxic").alias("toxic")))
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if not totals.get(1):

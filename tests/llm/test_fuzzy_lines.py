@@ -1,11 +1,13 @@
 import random
 import re
+from functools import cache
 
 from vidpulse.llm import fuzzy_lines
 
 SCHEMA = "doc_id long, text string, line string, key int"
 
 
+@cache
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -15,7 +17,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def plain_result(lines, bits):
+def plain_result(lines):
     """Which (doc_id, line_no) stay, by comparing all pairs of lines."""
     texts = {key: re.sub(r"[\W_]+", " ", line.lower()).strip() for key, line in lines.items()}
     keys = sorted(k for k in texts if len(texts[k].split()) >= 5)
@@ -27,8 +29,7 @@ def plain_result(lines, bits):
             for b in keys:
                 if name[b] < name[a]:
                     x, y = texts[a], texts[b]
-                    near = (bits[a] ^ bits[b]).bit_count() <= 3
-                    if near and edit_distance(x, y) <= int(0.2 * max(len(x), len(y)) + 1e-9):
+                    if edit_distance(x, y) <= int(0.2 * max(len(x), len(y)) + 1e-9):
                         name[a] = name[b]
                         changed = True
     return {k for k in keys if name[k] != k}
@@ -47,17 +48,32 @@ def test_equals_all_pairs(spark):
             lines[doc, number] = " ".join(line).capitalize() + random.choice([".", "!", ""])
     docs = spark.createDataFrame(
         [(d, "\n".join(lines[d, n] for n in range(4)), "", 0) for d in range(40)], SCHEMA)
-    marked = fuzzy_lines.line_fingerprints(docs).collect()
-    bits = {(r["doc_id"], r["line_no"]): r["bits"] & (1 << 64) - 1 for r in marked}
     found = fuzzy_lines.drop_repeated_lines(docs).collect()
     gone = {(r["doc_id"], n) for r in found for n in r["removed_lines"]}
-    expected = plain_result(lines, bits)
+    expected = plain_result(lines)
     assert gone == expected and len({lines[k] for k in gone}) > 20
     for row in found:
         kept = [lines[row["doc_id"], n] for n in range(4) if n not in row["removed_lines"]]
         assert row["text"] == "\n".join(kept)
 
 
+def test_finds_lines_with_changed_words(spark):
+    random.seed(4)
+    pairs = []
+    for size in (6, 10, 20, 40) * 50:
+        line = ["".join(random.choices("abcdefghijklmnop", k=random.randint(2, 9))) for _ in range(size)]
+        changed = list(line)
+        for at in random.sample(range(size), max(1, size // 8)):
+            changed[at] = "".join(random.choices("qrstuvwxyz", k=len(line[at])))
+        pairs.append((" ".join(line), " ".join(changed)))
+    alike = {i for i, (a, b) in enumerate(pairs) if edit_distance(a, b) <= int(0.2 * len(a) + 1e-9)}
+    docs = spark.createDataFrame(
+        [(2 * i + n, line, "", 0) for i, pair in enumerate(pairs) for n, line in enumerate(pair)], SCHEMA)
+    found = fuzzy_lines.drop_repeated_lines(docs).where("size(removed_lines) > 0").collect()
+    gone = {r["doc_id"] // 2 for r in found}
+    assert gone <= alike and len(gone) >= 0.98 * len(alike) > 150
+
+
 def test_odd_documents(spark):
     line = "the same line in every document"
     rows = [(1, None), (2, ""), (3, line), (None, line), (4, f"\n{line}.\n\nno"), (4, f"\n{line}.\n\nno"),

@@ -1,18 +1,17 @@
 """Remove lines that repeat across documents, also with small changes.
 
-Lines are compared in lower case and without punctuation. Each gets a SimHash over its
-words. Lines whose fingerprints differ in at most three bits agree wholly in two of five
-blocks of bits, so they meet in one of the ten pairs of blocks. Pairs that meet are
-checked by edit distance, and of every connected group one occurrence stays.
-
-Everything is DataFrame expressions. The 64 votes of a SimHash are summed two to a
-number, so that one aggregation over the words counts them all.
+Lines are compared in lower case and without punctuation. Each gets a signature by
+weighted MinHash: under each of 50 orders, the word that comes first, where a word's
+chance to be first grows with its length, as does its share of the edits. Lines that have
+most of their text in common agree in most of these, so they meet in one of 60 buckets,
+each made of five parts of the signature. Edit distance alone decides whether lines that
+meet are alike, and of every connected group one occurrence stays.
+
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ from vidpulse.operators.graph import materialize
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-MAX_DISTANCE = 3
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit and width
+SIDE = 5  # a prime; parts of the signature in a bucket
+GRIDS = 2  # of SIDE x SIDE parts
 BROADCAST_LINES = 100_000  # line keys, at 16 bytes each
 
 
@@ -37,45 +36,48 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text_key", "line_no", normalised(F.col("line")).alias("line"))
 
 
-def _fingerprint(sums: list[Column], words: Column) -> Column:
-    """The bits with more than half of the votes, two of which are in each sum."""
-    fingerprint = F.lit(0).cast("long")
-    for bit, votes in enumerate(sums):
-        for place, half in ((bit, votes.bitwiseAND(0xFFFFFFFF)),
-                            (bit + 32, F.shiftrightunsigned(votes, 32))):
-            value = 1 << place if place < 63 else -(1 << 63)
-            fingerprint = fingerprint.bitwiseOR(F.when(half * 2 > words, F.lit(value))
-                                                .otherwise(F.lit(0)).cast("long"))
-    return fingerprint
+def _bucket_parts() -> list[list[int]]:
+    """The parts of the signature that make up each bucket.
 
+    They are the straight lines of each grid, which wrap around at its edges. Two of them
+    share one part at most, so few parts give many nearly independent buckets.
+    """
+    side = range(SIDE)
+    lines = [[x * SIDE + (slope * x + start) % SIDE for x in side] for slope in side for start in side]
+    lines += [[x * SIDE + y for y in side] for x in side]
+    return [[grid * SIDE * SIDE + part for part in line] for grid in range(GRIDS) for line in lines]
 
-def line_fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``line_no``, ``node`` and ``bits`` of each line of enough words.
 
-    ``node`` is a hash of the line's normalised text, which stands for the text, and
-    ``bits`` its SimHash.
-    """
-    words = _lines(docs).select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("node"),
-                                F.split("line", " ").alias("words")).where(
-        F.size("words") >= min_words)
-    votes = words.select("doc_id", "text_key", "line_no", "node", F.explode("words").alias("word"))
-    votes = votes.withColumn("word", F.xxhash64("word"))
-    both = 1 << 32 | 1
-    sums = [F.sum(F.shiftrightunsigned("word", bit).bitwiseAND(both)).alias(f"votes{bit}")
-            for bit in range(32)]
-    counted = votes.groupBy("doc_id", "text_key", "line_no", "node").agg(
-        F.count(F.lit(1)).alias("n"), *sums)
-    bits = _fingerprint([F.col(f"votes{bit}") for bit in range(32)], F.col("n"))
-    return counted.select("doc_id", "text_key", "line_no", "node", bits.alias("bits"))
+def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """The lines of enough words; ``node`` is a hash that stands for the line's text."""
+    return (_lines(docs).withColumn("node", F.xxhash64("line"))
+            .where(F.size(F.split("line", " ")) >= min_words))
+
+
+def line_buckets(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``node`` and ``bucket`` of each distinct line of enough words, for all its buckets."""
+    # The distinct lines are dealt out by node, so their words need no further shuffle.
+    texts = _long_lines(docs, min_words).groupBy("node").agg(F.first("line").alias("line"))
+    words = (texts.select("node", F.explode(F.split("line", " ")).alias("word"))
+             .select("node", F.xxhash64("word").alias("word"), F.length("word").alias("chars")))
+    parts = [F.min(F.shiftrightunsigned(F.xxhash64("word", F.lit(i)), 1) / F.col("chars"))
+             .alias(f"part{i}") for i in range(GRIDS * SIDE * SIDE)]
+    buckets = [F.xxhash64(F.lit(number), *[f"part{i}" for i in chosen])
+               for number, chosen in enumerate(_bucket_parts())]
+    return words.groupBy("node").agg(*parts).select("node", F.explode(F.array(*buckets)).alias("bucket"))
 
 
 def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
                    min_similarity: float) -> DataFrame:
-    """The pairs of nodes whose fingerprints, and then lines, are alike."""
+    """The pairs of nodes whose lines are alike."""
+    def edits(longest: Column) -> Column:
+        return F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+
+    # Lines whose lengths differ by more than the edits allowed can't be alike.
     near = materialize(
-        pairs.join(nodes.select(F.col("node").alias("u"), F.col("bits").alias("bits_u")), "u")
-        .join(nodes.select(F.col("node").alias("v"), F.col("bits").alias("bits_v")), "v")
-        .where(F.bit_count(F.col("bits_u").bitwiseXOR(F.col("bits_v"))) <= MAX_DISTANCE)
+        pairs.join(nodes.select(F.col("node").alias("u"), F.col("chars").alias("chars_u")), "u")
+        .join(nodes.select(F.col("node").alias("v"), F.col("chars").alias("chars_v")), "v")
+        .where(F.abs(F.col("chars_u") - F.col("chars_v")) <= edits(F.greatest("chars_u", "chars_v")))
         .select("u", "v"))
     if near.isEmpty():
         return near
@@ -89,9 +91,9 @@ def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
                           F.col("u") == F.col("hash_u"))
                 .join(texts.select(F.col("hash").alias("hash_v"), F.col("line").alias("b")),
                       F.col("v") == F.col("hash_v")))
-    longest = F.greatest(F.length("a"), F.length("b"))
-    edits = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-    return compared.withColumn("edits", edits).where("levenshtein(a, b, edits) >= 0").select("u", "v")
+    allowed = edits(F.greatest(F.length("a"), F.length("b")))
+    return (compared.withColumn("edits", allowed).where("levenshtein(a, b, edits) >= 0")
+            .select("u", "v"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
@@ -102,15 +104,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     number. Returns ``doc_id``, ``text_key``, ``line_no`` and the ``kept_doc_id`` and
     ``kept_line_no`` of the occurrence that stays.
     """
-    lines = materialize(line_fingerprints(docs, min_words))
-    nodes = materialize(lines.groupBy("node").agg(F.min("bits").alias("bits")))
-    blocks = [F.shiftrightunsigned("bits", start).bitwiseAND((1 << width) - 1)
-              for start, width in BLOCKS]
-    keys = [F.lit(number << 26).bitwiseOR(F.shiftleft(blocks[a], 13)).bitwiseOR(blocks[b])
-            for number, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))]
-    buckets = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    groups = bucket_groups(buckets, lambda pairs: _similar_texts(docs, nodes, pairs,
-                                                                  min_similarity))
+    lines = materialize(_long_lines(docs, min_words).select(
+        "doc_id", "text_key", "line_no", "node", F.length("line").alias("chars")))
+    nodes = materialize(lines.groupBy("node").agg(F.min("chars").alias("chars")))
+    groups = bucket_groups(line_buckets(docs, min_words),
+                           lambda pairs: _similar_texts(docs, nodes, pairs, min_similarity))
     grouped = lines.join(groups, "node", "left").select(
         "doc_id", "text_key", "line_no", F.coalesce("component", "node").alias("component"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line_no")
@@ -128,8 +126,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     Reads ``doc_id`` and ``text``. Returns one row per row of ``docs``: ``doc_id``, ``text``
     and ``removed_lines`` (their numbers from 0, ascending; empty if none). Lines of fewer
     than ``min_words`` words always stay. Alike means that at most a share of
-    1 - ``min_similarity`` of the longer line's characters differ. A null text stays null,
-    rows equal in both columns count as one document and all keep or lose the same lines.
+    1 - ``min_similarity`` of the longer line's characters differ. Nearly all such pairs are
+    found if whole words changed; with single letters changed in many of the words, a pair may
+    be missed. A null text stays null, rows equal in both columns count as one document and
+    all keep or lose the same lines.
     """
     removed = (repeated_lines(docs, min_words, min_similarity)
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))

@@ -51,6 +51,20 @@ def test_held_out_toxicity(spark):
     assert sum(clean) <= 0.03 * len(clean)
 
 
+def test_toxicity_does_not_depend_on_the_sample_size(spark):
+    # Made-up abuse, for the test: one in 25 clean texts holds the word as well.
+    rows = [(f"text {i} has an idiot", 1) for i in range(400)]
+    rows += [(f"text {i} has a " + ("scoundrel idiot" if i % 25 == 0 else "garden"), 0)
+             for i in range(8000)]
+    copies = [("a copied idiot", 1)] * 8000
+    whole, part, copied = (
+        toxicity.fit_toxicity(spark.createDataFrame(table, "text string, toxic int"), texts)
+        for table, texts in ((rows, 100_000), (rows, 350), (rows + copies, 350)))
+    for text in ("an idiot", "a garden"):
+        assert abs(whole.score(text) - part.score(text)) < 0.15
+        assert abs(whole.score(text) - copied.score(text)) < 0.15
+
+
 def test_grammar_reads_clauses():
     # Made-up abuse, for the test.
     grammar = ToxicGrammar({"idiot": 4.0, "scou*": 3.0})

@@ -105,15 +105,18 @@ class ToxicGrammar:
         return 1 / (1 + math.exp(-self.slope * math.log1p(self.evidence(text)) - self.offset))
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on log(1 + evidence), by Newton steps."""
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the label on log(1 + evidence), by Newton steps.
+
+    ``weight`` is the number of texts that each one stands for.
+    """
     table = np.column_stack([np.log1p(evidence), np.ones(len(evidence))])
     beta = np.zeros(2)
     ridge = np.diag([0.1, 0.01])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(table @ beta, -30, 30)))
-        slope = table.T @ (toxic - p) - ridge @ beta
-        step = np.linalg.solve((table * (p * (1 - p))[:, None]).T @ table + ridge, slope)
+        slope = table.T @ (weight * (toxic - p)) - ridge @ beta
+        step = np.linalg.solve((table * (weight * p * (1 - p))[:, None]).T @ table + ridge, slope)
         beta += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
@@ -133,11 +136,15 @@ def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
     About ``texts`` distinct texts of each label at most, chosen by hash, and ``lexicon_size``
     entries are used, whatever the size of ``labelled``. A text labelled both ways counts as
     toxic. A word is learned if it occurs in enough toxic texts and far more often there than
-    elsewhere. Without toxic texts, nothing is learned and all scores are low.
+    elsewhere. The score's curve weighs each label by all its distinct texts, so that scores
+    don't depend on the sample's size. Without toxic texts, nothing is learned and all scores
+    are low.
     """
     labelled = (labelled.where("text is not null and toxic in (0, 1)")
                 .select("text", F.col("toxic").cast("int").alias("toxic")))
-    sizes = labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
+    # Copies count once, as they do in the sample.
+    sizes = materialize(labelled.groupBy("toxic").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")))
     share = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 50)) / (1 << 50)
     sample = materialize(labelled.join(F.broadcast(sizes), "toxic")  # two rows
                          .where(share * F.col("n") < texts)
@@ -158,8 +165,10 @@ def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
     grammar = ToxicGrammar({row["entry"]: row["weight"] for row in odds.collect()
                             if row["entry"] not in TARGETS | NEGATIONS | REPORTS})
     seen = sample.select("toxic", evidence_of(sample, grammar).alias("evidence")).toPandas()
+    stands_for = {row["toxic"]: max(1.0, row["n"] / texts) for row in sizes.collect()}
     grammar.slope, grammar.offset = _fit_curve(seen["evidence"].to_numpy(float),
-                                               seen["toxic"].to_numpy(float))
+                                               seen["toxic"].to_numpy(float),
+                                               seen["toxic"].map(stands_for).to_numpy(float))
     return grammar
 
 

@@ -41,6 +41,13 @@ def test_texts_without_language_are_dropped(spark):
     assert language_id.predict_languages(docs.limit(0)).count() == 0
 
 
+def test_copies_leave_room_for_other_texts(spark):
+    rows = [("the same text", "en")] * 20_000 + [(f"text number {i}", "en") for i in range(200)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert language_id._sample(labelled, 100).count() == 100
+    assert language_id._sample(labelled, 1000).count() == 201
+
+
 def test_held_out_toxicity(spark):
     docs, labels = (spark.read.parquet(os.path.join(tables_dir("sf0.1"), f"{name}.parquet"))
                     for name in ("documents", "labels"))

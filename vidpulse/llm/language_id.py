@@ -103,9 +103,11 @@ def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     """At most so many distinct texts of each language, chosen by hash.
 
     The sizes, one row per language, go to the texts, so that only the sample is shuffled.
+    They count copies once, or a text with many copies would crowd out the others.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    sizes = labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("docs"))
     place = F.xxhash64("text", F.lit("sample"))
     share = F.pmod(place, F.lit(1_000_003)) / 1_000_003
     order = Window.partitionBy("lang").orderBy(place)

@@ -41,6 +41,13 @@ def test_texts_without_language_are_dropped(spark):
     assert language_id.predict_languages(docs.limit(0)).count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    texts = ["the house", "das Haus", "123", "", None, "家"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language_id.keep_identified(docs).collect()} == {0, 1, 5}
+
+
 def test_copies_leave_room_for_other_texts(spark):
     rows = [("the same text", "en")] * 20_000 + [(f"text number {i}", "en") for i in range(200)]
     labelled = spark.createDataFrame(rows, "text string, lang string")

@@ -183,7 +183,12 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in which no language can be told. All columns are kept."""
+    """``docs`` without those in which no language can be told. All columns are kept.
+
+    Where there is no language to learn from, every text with a letter stays.
+    """
     model = fit_languages(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), language_of(docs, model).alias("p"))
     return rows.where(F.col("p.lang_pred") != UNKNOWN).select("row.*")

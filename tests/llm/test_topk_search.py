@@ -41,3 +41,12 @@ def test_few_vectors(spark):
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2097152), (0, 2, 2, 2097152)]
     assert topk_search.nearest(vectors.limit(0), vectors).count() == 0
     assert topk_search.nearest(vectors, vectors.limit(0)).count() == 0
+
+
+def test_repeated_rows(spark):
+    rows = [(0, [1.0], 0, "")] * 3 + [(0, [-1.0], 0, "")] + [(i, [float(i)], 0, "") for i in (1, 2, 3, 3)]
+    vectors = topk_search.scaled_vectors(spark.createDataFrame(rows, SCHEMA))
+    found = topk_search.nearest(vectors.where("vec_id = 0"), vectors, 2).collect()
+    unit = 1024 * 1024
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, -unit), (0, 1, 3, 3 * unit),
+                                               (0, 2, 2, -2 * unit), (0, 2, 2, 2 * unit)]

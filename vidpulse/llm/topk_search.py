@@ -81,7 +81,7 @@ class ImpactIndex:
 
     def best(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple:
         """Ids and exact scores of the ``k`` best but for ``own``; ties to smaller ids."""
-        rows = self.candidates(query, k + 1)
+        rows = self.candidates(query, k + np.count_nonzero(ids == own))
         rows = rows[ids[rows] != own]
         scores = self.vectors[rows] @ query
         first = np.lexsort((ids[rows], -scores))[:k]
@@ -112,11 +112,15 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
     Both tables have ``vec_id`` and the integer array ``vector``, which counts as 0 where it
     is shorter than another. A query's own vec_id is no candidate of it. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by vec_id.
+    Repeated rows of either table count once. Different vectors under one vec_id are separate
+    queries, each with its own ranks, and separate candidates.
 
     Blocks of vectors meet blocks of queries in one group each, so that a group's size is
     bounded whatever the number of either; each block returns its own best.
     """
-    queries, vectors = materialize(queries), materialize(vectors)
+    queries, vectors = (materialize(table.select("vec_id", "vector").distinct())
+                        for table in (queries, vectors))
+    queries = queries.withColumn("query_key", F.xxhash64("vector"))
     query_blocks = queries.count() // QUERY_ROWS + 1
     index_blocks = vectors.count() // INDEX_ROWS + 1
 
@@ -130,16 +134,18 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
             width = max(asked["vector"].map(len).max(), block["vector"].map(len).max())
             index = ImpactIndex(_matrix(block["vector"], width))
             ids = block["vec_id"].to_numpy(np.int64)
-            for query_id, query in zip(asked["vec_id"], _matrix(asked["vector"], width),
-                                       strict=True):
+            for query_id, key, query in zip(asked["vec_id"], asked["query_key"],
+                                            _matrix(asked["vector"], width), strict=True):
                 best, scores = index.best(query, ids, query_id, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": scores}))
+                found.append(pd.DataFrame({"query_id": query_id, "query_key": key, "vec_id": best,
+                                           "score": scores}))
         return pd.concat(found) if found else pd.DataFrame(
-            {"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            {"query_id": [], "query_key": [], "vec_id": [], "score": []}, dtype="int64")
 
     asked = dealt(queries, "asked", query_blocks, "block", index_blocks).groupBy("asked", "block")
     blocks = dealt(vectors, "block", index_blocks, "asked", query_blocks).groupBy("asked", "block")
-    found = asked.cogroup(blocks).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = asked.cogroup(blocks).applyInPandas(
+        search, "query_id long, query_key long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

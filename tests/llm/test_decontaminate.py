@@ -61,3 +61,12 @@ def test_odd_rows(spark, monkeypatch):
     assert sorted(str(r["text"]) for r in kept.collect()) == ["", "None", "clean"]
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_match_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: who is it?", "", 0), (2, "who is italian", "", 0),
+                                  (3, "谁是国王？不知道", "", 0), (4, "who was it", "", 0)], DOCS)
+    items = spark.createDataFrame([(1, "Who is it?"), (2, "谁是国王？")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(1, 1), (3, 2)}
+    assert decontaminate.drop_leaked(docs, items).count() == 4

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.06
-SHORTEST_ITEM = 25  # characters; anything shorter can occur by chance
+SHORT_ITEM = 25  # characters; anything shorter can occur by chance, so no edits are allowed
 BLOCK_CHARS = 8_000_000  # of benchmark text that is sent to the workers at once
 BREAKS = re.compile(r"[\W_]+")
 
@@ -62,8 +62,9 @@ class LeakFinder:
     """Search for many items at once. ``items`` has (item_id, text)."""
 
     def __init__(self, items: list[tuple], error_share: float = ERROR_SHARE) -> None:
-        self.items = [(item_id, text, int(len(text) * error_share)) for item_id, raw in items
-                      if len(text := normalise(raw)) >= SHORTEST_ITEM]
+        texts = [(item_id, normalise(raw)) for item_id, raw in items]
+        self.items = [(item_id, text, int(len(text) * error_share) if len(text) >= SHORT_ITEM else 0)
+                      for item_id, text in texts if text]
         self.pieces = None
 
     def __getstate__(self) -> dict:
@@ -96,6 +97,11 @@ class LeakFinder:
         found = []
         for number, begins in starts.items():
             item_id, item, errors = self.items[number]
+            if len(item) < SHORT_ITEM:
+                if any(text[begin - 1:begin] in ("", " ") and text[begin + len(item):][:1] in ("", " ")
+                       for begin in begins):
+                    found.append((item_id, 0, item))
+                continue
             best = None
             seen_to = -1
             for begin in sorted(begins):
@@ -127,8 +133,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``items``. Returns
     ``doc_id``, ``text_key`` (a hash of the text), ``item_id``, ``distance`` (edits, at most
     ``error_share`` of the item's length) and ``passage`` (as compared). An item counts once
-    per document. Null and empty texts match nothing, nor do items of under 25 characters
-    without punctuation. A benchmark too large to send at once is searched in parts, each
+    per document. Null and empty texts match nothing. Items of under 25 characters without
+    punctuation match only unchanged and between word borders. A benchmark too large to send at once is searched in parts, each
     against all documents.
     """
     schema = "doc_id long, text_key long, item_id long, distance int, passage string"
@@ -153,8 +159,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """``docs`` without those that hold a benchmark item. All columns are kept."""
-    leaked = find_leaks(docs, items, error_share).select("doc_id", "text_key").distinct()
+    """``docs`` without those that hold a benchmark item. All columns are kept.
+
+    Items of under 25 characters drop nothing, as they can occur by chance.
+    """
+    # Only short items match unchanged with a short passage.
+    leaked = (find_leaks(docs, items, error_share)
+              .where((F.col("distance") > 0) | (F.length("passage") >= SHORT_ITEM))
+              .select("doc_id", "text_key").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
                        F.xxhash64("text").alias("key"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import decontaminate, fuzzy_lines, language_id, mixing, simhash, token_counts
-from vidpulse.llm import token_files, topk_search, toxicity, url_filter
+from vidpulse.llm import decontaminate, fuzzy_lines, language_id, mixing, packing, simhash
+from vidpulse.llm import token_counts, token_files, topk_search, toxicity, url_filter
 from vidpulse.sources.tables import table_path
 
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
@@ -83,3 +83,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, learned from two thirds of the labels."""
     return toxicity.score_toxicity(_table(spark, tables_dir, "documents"),
                                    _table(spark, tables_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4096 tokens."""
+    return packing.packed_documents(_table(spark, tables_dir, "documents"),
+                                    tokenizer_path(WORD_VOCABULARY))

@@ -167,13 +167,14 @@ def test_only_whole_objects_and_exact_texts_are_read(spark):
 
     # Made-up message bodies.
     texts = ['{"VIDEO_ID": "a"} junk', '{"VIDEO_ID": "a"}, {"VIDEO_ID": "b"}', ' {"VIDEO_ID": "a"}\n',
-             '{"VIDEO_ID": "a", "DATE": "2026-03-01 07:10:38\\n"}']
+             '{"VIDEO_ID": "a", "DATE": "2026-03-01 07:10:38\\n"}', '{"VIDEO_ID": "a"}] junk',
+             '{"VIDEO_ID": "a"}, 1] junk', '{"VIDEO_ID": "a"}}']
     topic = spark.createDataFrame(
         [("t", 0, i, bytearray(text, "utf-8")) for i, text in enumerate(texts)],
         "topic string, partition int, offset long, value binary").withColumn(
         "timestamp", F.current_timestamp())
     rows = {r["offset"]: r for r in messages.decode_messages(topic).collect()}
-    assert [rows[i]["valid"] for i in range(4)] == [False, False, True, True]
+    assert [rows[i]["valid"] for i in range(7)] == [False, False, True, True, False, False, False]
     assert rows[3]["observed_at"] is None
     body = spark.createDataFrame([('{"a": "12\\n", "b": "12"}',)], "body string")
     parsed = pages.parse_body(F.col("body"))

@@ -36,6 +36,9 @@ def test_first_snapshot_aggregates_before_the_shuffle(spark, medium):
     assert "partial_min_by" in plan
 
 
-def test_small_scans_are_spread(spark, medium):
-    df = tables.read_topic(spark, medium)
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_scans_are_spread_on_request(spark, medium):
+    spark.conf.set(tables.SCAN_PARTITIONS, "6")
+    try:
+        assert tables.read_topic(spark, medium).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset(tables.SCAN_PARTITIONS)

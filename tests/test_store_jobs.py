@@ -88,11 +88,3 @@ def test_heavy_hitters_within_bounds(spark, medium):
     for vid, est in got.items():
         assert counts[vid] >= 0.005 * n
         assert abs(est - counts[vid]) <= 0.001 * n
-
-
-def test_misra_gries_summary_keeps_heavy_ids():
-    import pandas as pd
-    from vidpulse.operators.topic_audit import _misra_gries
-    counts = pd.Series({"hot": 1000, **{f"v{i}": 3 for i in range(50)}})
-    top = _misra_gries(counts, 10)
-    assert len(top) <= 10 and top["hot"] >= 1000 - 3

@@ -21,12 +21,16 @@ _ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{
 def parse_object(text: Column) -> Column:
     """Variant of text that is one JSON object and nothing else; otherwise NULL.
 
-    The parser stops after the first value, so the text is read as the only element
-    of an array.
+    The parser stops after the first value. So the text is read as the first element of an
+    array whose second one is the text's own hash, which no text can contain: text that
+    ends the object, or even the array, early doesn't have it in that place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(text.rlike(_OBJECT_START) & single, F.variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # Within the function the parsed value has a name, so it is computed once.
+    whole = F.transform(F.array(listed), lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant")))
+    return F.when(text.rlike(_OBJECT_START), F.get(whole, 0))
 
 
 def parse_body(body: Column) -> Column:

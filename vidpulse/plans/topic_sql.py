@@ -382,3 +382,20 @@ SELECT coalesce(s.video_id, p.video_id) AS video_id,
 FROM stored_videos s FULL OUTER JOIN per_video p ON s.video_id = p.video_id
 LEFT JOIN firsts f ON f.video_id = coalesce(s.video_id, p.video_id)
 """
+
+# How far each topic partition has been read, and the new videos whose first valid message
+# it holds.
+INGEST_PROGRESS_SQL = DECODED_CTE + """
+, added AS (
+    SELECT topic, "partition", count(*) AS added
+    FROM (SELECT * FROM valid_msgs
+          QUALIFY row_number() OVER (PARTITION BY video_id
+                                     ORDER BY arrived_at, "partition", "offset") = 1)
+    WHERE video_id NOT IN (SELECT video_id FROM stored_videos)
+    GROUP BY ALL
+)
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(*) AS messages,
+       count(*) FILTER (WHERE NOT valid) AS rejected, coalesce(any_value(added), 0) AS added
+FROM replay LEFT JOIN added USING (topic, "partition")
+GROUP BY topic, "partition"
+"""

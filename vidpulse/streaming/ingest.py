@@ -2,13 +2,13 @@
 
 Each micro-batch is decoded once and feeds every sink of the batch:
 
-* the keyed table gets the batch's first valid message of each video that the seed
-  doesn't hold, with its place in arrival order. Reading the table takes the earliest
-  of these, so the result doesn't depend on how the topic was cut into batches, and a
-  replayed batch adds nothing new;
+* the keyed table gets the batch's first valid message of each video that it doesn't hold
+  yet, with its place in arrival order. Only a message that arrived earlier but landed
+  later is added for a known video; reading the table takes the earliest. So the result
+  doesn't depend on how the topic was cut into batches, and a replayed batch adds nothing;
 * invalid messages go to a rejects table with their reason;
 * optionally, every decoded row goes to a log (kept as Parquet and, on request,
-  printed untruncated).
+  printed untruncated), without the copies of messages from earlier batches.
 
 A failing write fails the batch, so the query stops and resumes from its
 checkpoint instead of dropping rows.
@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from vidpulse.functions import messages
 from vidpulse.operators import snapshots
 from vidpulse.schemas import DECODED_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
-from vidpulse.streaming.batches import BatchFolders, path_exists, run_until_caught_up
+from vidpulse.streaming.batches import BatchFolders, path_exists, run_until_caught_up, run_within
+from vidpulse.streaming.ledger import MESSAGE_ID, MessageLedger, not_yet_kept
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -65,22 +66,27 @@ class KeyedStore:
     def insert_first_snapshots(self, decoded: DataFrame, batch_id: int) -> None:
         spark = decoded.sparkSession
         candidates = snapshots.first_snapshots(decoded.where("valid"), with_arrival=True)
-        seeded = self.folders.read(spark, before=0).select("video_id")
-        self.folders.write(candidates.join(seeded, "video_id", "left_anti"), batch_id)
+        kept = self.folders.read(spark, before=batch_id)
+        self.folders.write(not_yet_kept(candidates, kept, ["video_id"]), batch_id)
 
     def write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
         self.rejects.write(decoded.where(~F.col("valid")).select(
             "topic", "partition", "offset", "arrived_at",
             F.col("reject_reason").alias("reason"), "value"), batch_id)
 
+    def added(self, spark: SparkSession) -> DataFrame:
+        """Each video's first message of those that came with the stream."""
+        rows = self.folders.read(spark).where("batch >= 0")
+        return rows.groupBy("video_id").agg(F.min_by(
+            F.struct(*STORE_COLUMNS, "topic", "partition"), messages.arrival_order()).alias("row")) \
+            .select("row.*")
+
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = self.folders.read(spark)
-        first = rows.where("batch >= 0").groupBy("video_id").agg(
-            F.min_by(F.struct(*STORE_COLUMNS), messages.arrival_order()).alias("row"))
-        return rows.where("batch < 0").select(*STORE_COLUMNS).unionByName(first.select("row.*"))
+        seeded = self.folders.read(spark, before=0)
+        return seeded.select(*STORE_COLUMNS).unionByName(self.added(spark).select(*STORE_COLUMNS))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
-        return self.rejects.read(spark).drop("batch")
+        return self.rejects.read(spark).drop("batch").dropDuplicates(MESSAGE_ID)
 
 
 def decode_batch(batch: DataFrame) -> DataFrame:
@@ -96,14 +102,15 @@ def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoi
     the first run, written once, and later runs resume from ``checkpoint``. A
     ``target`` with ``insert_first_snapshots(decoded, batch_id)`` (for example a
     ``sources.external.JdbcKeyedStore``) receives the inserts instead. Rejected
-    messages are always kept under ``root``. With ``log_root`` every decoded row of
-    every batch is also kept there (and printed untruncated when ``echo``).
+    messages are always kept under ``root``. With ``log_root`` every message is
+    also kept there (and printed untruncated when ``echo``).
     """
     store = KeyedStore(root)
     if target is None and stored is not None:
         store.seed_once(stored)
     inserts = target if target is not None else store
     log = BatchFolders(log_root, DECODED_SCHEMA) if log_root else None
+    ledger = MessageLedger(f"{root.rstrip('/')}/messages")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_batch(batch).persist()
@@ -111,7 +118,7 @@ def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoi
             inserts.insert_first_snapshots(decoded, batch_id)
             store.write_rejects(decoded, batch_id)
             if log is not None:
-                rows = decoded.select(*DECODED_COLUMNS)
+                rows = ledger.first_seen(decoded, batch_id).select(*DECODED_COLUMNS)
                 log.write(rows, batch_id)
                 # The printed form of the batch: one untruncated JSON line per row,
                 # written by the executors rather than collected on the driver.
@@ -127,6 +134,39 @@ def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoi
     return store
 
 
+def ingest_within(topic: DataFrame, stored: DataFrame, root: str, checkpoint: str,
+                  seconds: float) -> bool:
+    """Stream ``topic`` into the keyed table under ``root`` for a limited time.
+
+    The next call with the same folders goes on where this one stopped. Returns whether the
+    topic was read to its end. ``ingest_progress`` tells how far all runs have come.
+    """
+    store = KeyedStore(root)
+    store.seed_once(stored)
+    ledger = MessageLedger(f"{root.rstrip('/')}/messages")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_batch(batch).persist()
+        try:
+            store.insert_first_snapshots(decoded, batch_id)
+            store.write_rejects(decoded, batch_id)
+            ledger.first_seen(decoded, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return run_within(topic, each, checkpoint, seconds)
+
+
+def ingest_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition, over all runs of ``ingest_within``: where to read on, how many
+    messages were read and rejected, and how many videos they added to the keyed table."""
+    added = KeyedStore(root).added(spark).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("added"))
+    progress = MessageLedger(f"{root.rstrip('/')}/messages").progress(spark)
+    return progress.join(added, ["topic", "partition"], "left").select(
+        *progress.columns, F.coalesce("added", F.lit(0)).alias("added"))
+
+
 class JsonLinesConnection:
     """An example external store reachable from the workers: one JSON-lines file per
     partition and batch, written through one open file handle (the connection)."""

@@ -8,23 +8,25 @@ CSV table in a fresh work folder, then operate on it with Spark's writers.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import store
+from vidpulse.operators.graph import materialize
 from vidpulse.schemas import EXPORT_LINES_SCHEMA, STORE_COLUMNS
 from vidpulse.session import new_work_dir
-from vidpulse.sources import tables, warehouse
+from vidpulse.sources import compaction, tables, warehouse
 
 DEFAULT_DATABASE = "video_warehouse"
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = tables.spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(
         tables.table_path(tables_dir, "export_lines")))
-    return warehouse.records_from_lines(lines)
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.records_from_lines(_lines(spark, tables_dir))
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,9 +39,66 @@ def land_warehouse(spark: SparkSession, tables_dir: str, path: str) -> None:
                                mode="append")
 
 
-def warehouse_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse folder read as typed CSV records, date from each folder."""
-    return _records(spark, tables_dir)
+def _registered(spark: SparkSession, tables_dir: str, database: str) -> str:
+    """Land the warehouse in a new folder and register it in the place of any earlier one."""
+    path = new_work_dir(spark, "warehouse") + "/video_stats"
+    land_warehouse(spark, tables_dir, path)
+    return warehouse.register_table(spark, database, path)
+
+
+def warehouse_table_scan(spark: SparkSession, tables_dir: str,
+                         database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The warehouse folder read as typed CSV records, date from each folder.
+
+    The folder's partitions are registered first, so that the table's name gives the same
+    records in SQL, there without the place in the files.
+    """
+    records = materialize(_records(spark, tables_dir))
+    path = new_work_dir(spark, "warehouse") + "/video_stats"
+    warehouse.write_partitions(records, path, mode="append")
+    warehouse.register_table(spark, database, path)
+    return records
+
+
+def warehouse_sql_read(spark: SparkSession, tables_dir: str, query: str = "select * from video_stats",
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The result of any SQL query; it finds the warehouse table as ``video_stats``."""
+    _registered(spark, tables_dir, database)
+    return spark.sql(query)
+
+
+def warehouse_storage_details(spark: SparkSession, tables_dir: str,
+                              database: str = DEFAULT_DATABASE) -> DataFrame:
+    """How and where the warehouse table is stored: kind, separator, folder, partitions."""
+    _registered(spark, tables_dir, database)
+    return warehouse.storage_details(spark, database)
+
+
+def warehouse_table_scan_from_files(spark: SparkSession, tables_dir: str,
+                                    work: str | None = None) -> DataFrame:
+    """The warehouse read by Spark from real CSV files, restored line by line.
+
+    Records that differ from the line-level reading are reported in ``<work>/differences``,
+    with how many more of them the files hold. There should be none, unless a file has text
+    between a closing quote and the next comma, which Spark keeps.
+    """
+    work = work or new_work_dir(spark, "restored")
+    lines = _lines(spark, tables_dir)
+    warehouse.restore_files(lines, f"{work}/files")
+    found = warehouse.read_files(spark, f"{work}/files", "warehouse/video_stats")
+    # Lines that are empty outside quotes are records only in the line-level reading.
+    expected = warehouse.records_from_lines(lines, keep_empty=False).select(*found.columns)
+    warehouse.record_differences(found, expected).write.parquet(f"{work}/differences")
+    return found
+
+
+def warehouse_compact_files(spark: SparkSession, tables_dir: str,
+                            target: int = compaction.TARGET_BYTES,
+                            work: str | None = None) -> DataFrame:
+    """Merge each date's files up to ``target`` bytes; per date, its records and files."""
+    work = work or new_work_dir(spark, "compacted")
+    warehouse.restore_files(_lines(spark, tables_dir), work)
+    return compaction.merge_files(spark, f"{work}/warehouse/video_stats", target)
 
 
 def export_store_partitions(spark: SparkSession, tables_dir: str,
@@ -68,16 +127,13 @@ def export_date_range(spark: SparkSession, tables_dir: str, start: str = "2025-0
 
 
 def warehouse_publish(spark: SparkSession, tables_dir: str,
-                      database: str | None = None) -> DataFrame:
+                      database: str = DEFAULT_DATABASE) -> DataFrame:
     """Publish a fresh export of the keyed table into the warehouse table.
 
     Date partitions present in the export are replaced; the others keep their
     records. New partitions are registered in the catalog.
     """
-    database = database or f"vidpulse_publish_{uuid.uuid4().hex[:8]}"
-    path = new_work_dir(spark, "warehouse") + "/video_stats"
-    land_warehouse(spark, tables_dir, path)
-    qualified = warehouse.register_table(spark, database, path)
+    qualified = _registered(spark, tables_dir, database)
     warehouse.publish_partitions(spark, qualified, _stored(spark, tables_dir))
     return spark.table(qualified).select(*STORE_COLUMNS)
 
@@ -86,9 +142,7 @@ def warehouse_database(spark: SparkSession, tables_dir: str,
                        database: str = DEFAULT_DATABASE) -> DataFrame:
     """Create the database if missing, register ``video_stats`` over the warehouse
     folder and list the database's tables."""
-    path = new_work_dir(spark, "warehouse") + "/video_stats"
-    land_warehouse(spark, tables_dir, path)
-    warehouse.register_table(spark, database, path)
+    _registered(spark, tables_dir, database)
     found = spark.catalog.listTables(database)
     rows = [(database, t.name, t.tableType == "EXTERNAL") for t in found if not t.isTemporary]
     return spark.createDataFrame(rows, "database string, table_name string, is_external boolean")
@@ -96,15 +150,8 @@ def warehouse_database(spark: SparkSession, tables_dir: str,
 
 def describe_table(spark: SparkSession, tables_dir: str,
                    database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Columns, types and partition key of the registered warehouse table.
-
-    A table that isn't registered yet is registered over an empty folder, as its
-    columns don't depend on its files.
-    """
-    qualified = f"{database}.{warehouse.WAREHOUSE_TABLE}"
-    if not spark.catalog.tableExists(qualified):
-        warehouse.register_table(spark, database, new_work_dir(spark, "warehouse") + "/video_stats")
-    return warehouse.describe_columns(spark, qualified)
+    """Columns, types and partition key of the table registered over the warehouse folder."""
+    return warehouse.describe_columns(spark, _registered(spark, tables_dir, database))
 
 
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

@@ -24,3 +24,11 @@ DATABASE_SQL = """
 SELECT * FROM (VALUES ('video_warehouse', 'video_stats', true))
     AS t(database, table_name, is_external)
 """
+
+# How the default warehouse table is stored, but for its folder, which each run chooses.
+STORAGE_SQL = """
+SELECT 'video_warehouse' AS database, 'video_stats' AS table_name, 'EXTERNAL' AS table_type,
+       ',' AS field_separator, 'updated_at' AS partition_column,
+       count(DISTINCT regexp_extract(file_path, 'updated_at=([^/]*)/', 1)) AS partitions
+FROM export_lines
+"""

@@ -1,4 +1,5 @@
 import json
+import time
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -115,3 +116,48 @@ def test_several_tasks_fetch(spark):
 
 def test_request_rate_is_shared_by_the_tasks():
     assert api.HttpTransport("http://api.invalid", "made-up", requests_per_second=8, tasks=4).pause == 0.5
+
+
+class ClockTransport:
+    """Answers each request with the time at which it was sent; one id always has a second page."""
+
+    def get(self, resource, params):
+        more = {"nextPageToken": "p2"} if params["id"] == "v3" and "pageToken" not in params else {}
+        return 200, json.dumps({"sent": time.time(), "items": []} | more)
+
+
+def test_paced_requests_share_one_rate(spark):
+    requests = spark.createDataFrame([(7, n, f"v{n % 20}") for n in range(40)],
+                                     "run_id long, request_no long, video_id string")
+    interval, start = 0.1, time.time() - 0.5  # the first five slots are already gone
+    landed = api.fetch_paced(requests, ClockTransport(), interval, start, tasks=6).collect()
+    assert len(landed) == 42 and len({r.request_id for r in landed}) == 42
+    sent = sorted(json.loads(r.body)["sent"] for r in landed)
+    assert min(b - a for a, b in zip(sent, sent[1:], strict=False)) > interval / 2
+    # Every request has a slot of its own.
+    assert len({int((t - start) / interval + 0.01) for t in sent}) == 42
+
+
+def test_paced_transport_keeps_to_its_own_slots(monkeypatch):
+    clock = [100.0]
+    monkeypatch.setattr(api.time, "time", lambda: clock[0])
+    monkeypatch.setattr(api.time, "sleep", lambda seconds: clock.__setitem__(0, clock[0] + seconds))
+
+    class Sent:
+        def get(self, resource, params):
+            return clock[0], ""
+
+    paced = api.PacedTransport(Sent(), 100.0, 5.0, worker=1, workers=4)
+    assert [paced.get("", {})[0] for _ in range(2)] == [105.0, 125.0]
+    paced.not_before(9)
+    assert paced.get("", {})[0] == 145.0
+    clock[0] = 171.0  # a slow answer
+    assert paced.get("", {})[0] == 185.0
+
+
+def test_land_crawl_at_a_set_rate(spark, scratch):
+    from vidpulse.plans import daily_refresh
+    registry = spark.createDataFrame([("PL1", True), ("PL2", True)], "playlist_id string, active boolean")
+    _, videos = daily_refresh.land_crawl(spark, registry, FakeTransport(), 7, scratch, interval=0.01)
+    # v1 is listed twice, so it is looked up twice.
+    assert sorted(r.video_id for r in videos.where("page_token IS NULL").collect()) == ["v1", "v1", "v2", "v3"]

@@ -21,6 +21,8 @@ CASES = [
     ("channel_daily_views", cr.channel_daily_views, sql.CHANNEL_DAILY_SQL),
     ("api_error_summary", cr.api_error_summary, sql.API_ERRORS_SQL),
     ("missed_playlist_crawls", cr.missed_playlist_crawls, sql.MISSED_CRAWLS_SQL),
+    ("paced_detail_requests", cr.paced_detail_requests, sql.PACED_REQUESTS_SQL),
+    ("playlist_daily_views", cr.playlist_daily_views, sql.PLAYLIST_DAILY_VIEWS_SQL),
 ]
 
 

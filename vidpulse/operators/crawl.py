@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import pages, timecols
-from vidpulse.operators import graph
+from vidpulse.operators import graph, sequence
 
 CRAWL = ["run_id", "playlist_id"]
 
@@ -376,3 +376,17 @@ def missed_crawls(playlists: DataFrame, parsed: DataFrame, chain: DataFrame) ->
                          status.alias("status"),
                          F.coalesce(F.col("responses"), F.lit(0)).alias("responses")) \
         .where(F.col("status").isNotNull())
+
+
+def paced_requests(items: DataFrame, interval: float) -> DataFrame:
+    """One detail request per listed item, ``interval`` seconds after the run's previous one.
+
+    Requests are numbered from 0 per run, over all its playlists in order; the first is due
+    when the run's first page was fetched.
+    """
+    rows = sequence.numbered(items, "run_id", ["playlist_id", "page_no", "position"], "request_no")
+    starts = items.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
+    waited = F.round(F.col("request_no") * F.lit(interval * 1e6)).cast("long")
+    return rows.join(starts, "run_id").select(
+        "run_id", "request_no", "playlist_id", "page_no", "position", "video_id",
+        F.timestamp_micros(F.unix_micros("started_at") + waited).alias("due_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.operators import crawl, graph
+from vidpulse.operators import crawl, graph, holdings, snapshots
 from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
 from vidpulse.session import new_work_dir
 from vidpulse.sources import tables
@@ -21,12 +21,14 @@ def _video_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, "video_pages")))
 
 
-def _chain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def parsed_chain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed playlist pages, parsed, and those with a place in their crawl's chain."""
     parsed = graph.materialize(crawl.parse_playlist_pages(_playlist_pages(spark, tables_dir)))
     return parsed, crawl.page_chain(parsed)
 
 
-def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed video item of the landed detail responses."""
     return crawl.video_details(crawl.video_items(_video_pages(spark, tables_dir)))
 
 
@@ -39,7 +41,7 @@ def playlist_pages_scan(spark: SparkSession, tables_dir: str,
     folder by default) as ``quarantined_items`` and ``broken_crawls``.
     """
     side_outputs = side_outputs or new_work_dir(spark, "playlist_scan")
-    parsed, chain = _chain(spark, tables_dir)
+    parsed, chain = parsed_chain(spark, tables_dir)
     chain = graph.materialize(chain)
     crawl.quarantined_items(chain).write.mode("overwrite").parquet(
         f"{side_outputs}/quarantined_items")
@@ -49,13 +51,13 @@ def playlist_pages_scan(spark: SparkSession, tables_dir: str,
 
 
 def _scan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, chain = _chain(spark, tables_dir)
+    _, chain = parsed_chain(spark, tables_dir)
     return crawl.scanned_items(chain)
 
 
 def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every successful page with its place in its crawl's chain, or NULL."""
-    _, chain = _chain(spark, tables_dir)
+    _, chain = parsed_chain(spark, tables_dir)
     return chain.select("fetch_id", "run_id", "playlist_id", "page_token", "next_token",
                         chain["page_no"].cast("int").alias("page_no"))
 
@@ -82,7 +84,7 @@ def video_details_fetch(spark: SparkSession, tables_dir: str,
 def collect_video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed item joined with the snapshot fetched for it in the same run."""
     return crawl.collect_snapshots(_scan_items(spark, tables_dir),
-                                   _details(spark, tables_dir))
+                                   video_snapshots(spark, tables_dir))
 
 
 def playlist_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,20 +94,20 @@ def playlist_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def playlist_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos added or removed between consecutive complete crawls of a playlist."""
-    _, chain = _chain(spark, tables_dir)
+    _, chain = parsed_chain(spark, tables_dir)
     return crawl.membership_changes(crawl.scanned_items(chain), crawl.crawl_outcomes(chain))
 
 
 def playlist_crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl: responses, errors, chain length, completeness, items, expected."""
-    parsed, chain = _chain(spark, tables_dir)
+    parsed, chain = parsed_chain(spark, tables_dir)
     return crawl.crawl_health(parsed, chain)
 
 
 def missing_video_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed videos for which the run got no accepted details."""
     return crawl.missing_details(_scan_items(spark, tables_dir),
-                                 _details(spark, tables_dir), _video_pages(spark, tables_dir))
+                                 video_snapshots(spark, tables_dir), _video_pages(spark, tables_dir))
 
 
 def gone_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def hidden_counters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and day: videos observed and summed latest views."""
-    return crawl.channel_daily_views(_details(spark, tables_dir))
+    return crawl.channel_daily_views(video_snapshots(spark, tables_dir))
 
 
 def api_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def api_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discovery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from publication to the collector's first sighting."""
-    return crawl.discovery_latency(_details(spark, tables_dir),
+    return crawl.discovery_latency(video_snapshots(spark, tables_dir),
                                    tables.valid_messages(spark, tables_dir, distinct=False))
 
 
@@ -142,5 +144,23 @@ def playlist_overlap_components(spark: SparkSession, tables_dir: str) -> DataFra
 
 def missed_playlist_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active tracked playlists that a run did not crawl to the end, with why."""
-    parsed, chain = _chain(spark, tables_dir)
+    parsed, chain = parsed_chain(spark, tables_dir)
     return crawl.missed_crawls(tables.read_table(spark, tables_dir, "playlists"), parsed, chain)
+
+
+def paced_detail_requests(spark: SparkSession, tables_dir: str, interval: float = 5) -> DataFrame:
+    """Every video lookup of each run with its number and due time, ``interval`` seconds apart.
+
+    ``sources.api.fetch_paced`` sends them at that rate, whatever the number of workers.
+    """
+    return crawl.paced_requests(_scan_items(spark, tables_dir), interval)
+
+
+def playlist_daily_views(spark: SparkSession, tables_dir: str, first_day: str = "2026-03-01",
+                         last_day: str = "2026-05-30") -> DataFrame:
+    """Per playlist and day, the total views of the videos that it held."""
+    _, chain = parsed_chain(spark, tables_dir)
+    chain = graph.materialize(chain)
+    daily = snapshots.daily_counters(tables.valid_messages(spark, tables_dir))
+    return holdings.playlist_daily_views(crawl.scanned_items(chain), crawl.crawl_outcomes(chain), daily,
+                                         first_day, last_day)

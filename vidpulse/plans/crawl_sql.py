@@ -4,6 +4,8 @@ Chains are followed with a recursive query, independently of the Spark jobs'
 pointer doubling.
 """
 
+from vidpulse.plans.topic_sql import DAILY_COUNTERS_CTE
+
 # Distinct playlist responses, the chosen page per token, and the page chain.
 PLAYLIST_CHAIN_CTE = r"""
 WITH RECURSIVE pp AS (
@@ -305,3 +307,68 @@ SELECT * FROM (
     LEFT JOIN outcomes o USING (run_id, playlist_id))
 WHERE status IS NOT NULL
 """
+
+# Video lookups of each run, numbered over all its playlists, five seconds apart.
+PACED_REQUESTS_SQL = PLAYLIST_CHAIN_CTE + """
+SELECT run_id, request_no, playlist_id, page_no, position, video_id,
+       started_at + request_no * INTERVAL 5 SECONDS AS due_at
+FROM (SELECT *, min(fetched_at) OVER (PARTITION BY run_id) AS started_at,
+             row_number() OVER (PARTITION BY run_id
+                                ORDER BY playlist_id, page_no, position) - 1 AS request_no
+      FROM scan)
+"""
+
+# The last complete crawl of each playlist and the last known views of its videos, by day.
+PLAYLIST_DAILY_VIEWS_SQL = PLAYLIST_CHAIN_CTE + "," + DAILY_COUNTERS_CTE.replace("WITH", "", 1) + """
+, crawls AS (
+    SELECT playlist_id, run_id, first_fetched_at,
+           CAST(CAST(first_fetched_at AS TIMESTAMP) + INTERVAL 7 HOURS AS DATE) AS crawl_day
+    FROM outcomes WHERE complete
+),
+days AS (
+    SELECT playlist_id, CAST(day AS DATE) AS day
+    FROM (SELECT DISTINCT playlist_id FROM crawls),
+         range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-05-31', INTERVAL 1 DAY) AS t(day)
+),
+current_crawls AS (
+    SELECT d.playlist_id, d.day, c.run_id
+    FROM days d JOIN crawls c ON c.playlist_id = d.playlist_id AND c.crawl_day <= d.day
+    QUALIFY row_number() OVER (PARTITION BY d.playlist_id, d.day
+                               ORDER BY c.first_fetched_at DESC, c.run_id DESC) = 1
+),
+held AS (
+    SELECT DISTINCT c.playlist_id, c.day, s.video_id
+    FROM current_crawls c JOIN scan s ON s.playlist_id = c.playlist_id AND s.run_id = c.run_id
+),
+viewed AS (
+    SELECT h.*, v.views
+    FROM held h ASOF LEFT JOIN (SELECT video_id, day, views FROM daily WHERE views IS NOT NULL) v
+      ON v.video_id = h.video_id AND v.day <= h.day
+)
+SELECT c.playlist_id, c.day, count(v.video_id) AS videos, count(v.views) AS known,
+       CAST(sum(v.views) AS BIGINT) AS views
+FROM current_crawls c LEFT JOIN viewed v USING (playlist_id, day)
+GROUP BY c.playlist_id, c.day
+"""
+
+# What each daily run adds to the keyed table, oldest run first.
+BACKFILL_SQL = PLAYLIST_CHAIN_CTE + VIDEO_DETAILS_CTE + """
+, runs AS (
+    SELECT run_id, min(fetched_at) AS started_at FROM playlist_pages GROUP BY run_id
+),
+firsts AS (
+    SELECT video_id, run_id FROM collected JOIN runs USING (run_id)
+    WHERE video_id NOT IN (SELECT video_id FROM stored_videos)
+    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY started_at, run_id) = 1
+),
+counted AS (
+    SELECT run_id, started_at,
+           (SELECT count(*) FROM scan s WHERE s.run_id = r.run_id) AS items,
+           (SELECT count(*) FROM collected c WHERE c.run_id = r.run_id) AS snapshots,
+           (SELECT count(*) FROM firsts f WHERE f.run_id = r.run_id) AS new_videos
+    FROM runs r
+)
+SELECT *, CAST((SELECT count(*) FROM stored_videos)
+               + sum(new_videos) OVER (ORDER BY started_at, run_id) AS BIGINT) AS stored_videos
+FROM counted
+"""

@@ -17,11 +17,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import messages
-from vidpulse.operators import crawl, store, topic_audit
+from vidpulse.operators import crawl, sequence, store, topic_audit
 from vidpulse.operators.graph import materialize
 from vidpulse.plans import crawl_reports
 from vidpulse.schemas import STORE_COLUMNS, TOPIC_SCHEMA
@@ -41,54 +41,41 @@ def snapshot_messages(collected: DataFrame) -> DataFrame:
                             key.alias("key"), value.alias("value"))
 
 
-def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame,
-                    folder: str, topic_name: str | None = None) -> DataFrame:
-    """Append messages to a landed topic folder as Kafka would store them.
+def place_in_topic(encoded: DataFrame, existing: DataFrame, topic_name: str | None = None,
+                   partitions: int | None = None) -> DataFrame:
+    """Give messages their places in a topic, behind all ``existing`` ones, as Kafka would.
 
     Partitions come from a hash of the key over the topic's partition count, so a
     video's messages share a partition. Offsets continue each partition's last
     offset in publish order, and broker times follow every existing message,
-    rising with observation time. Returns the appended topic rows.
+    rising with observation time.
     """
     stats = existing.agg(F.countDistinct("partition").alias("n"),
                          F.max(F.unix_micros("timestamp")).alias("last"),
                          F.first("topic", ignorenulls=True).alias("topic")).first()
-    partitions = max(int(stats["n"] or 0), 1)
+    partitions = partitions or max(int(stats["n"] or 0), 1)
     name = topic_name or stats["topic"] or "video_stats"
     last_offsets = existing.groupBy("partition").agg(F.max("offset").alias("_last"))
     placed = encoded.select("*", topic_audit.target_partition(F.col("key"), partitions)
                             .alias("partition"))
-    # Offsets continue each partition in publish order without a per-partition
-    # window: rows are range-partitioned and sorted by (partition, publish order),
-    # each task numbers its rows, and a small table of per-task counts gives
-    # every task's starting offset within each topic partition.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range bounds come from a sample that differs between computations, so the
-    # rows are computed once and both uses read that copy.
-    ordered = materialize(
-        placed.repartitionByRange(n, "partition", *_PUBLISH_ORDER)
-        .sortWithinPartitions("partition", *_PUBLISH_ORDER)
-        .select("*", F.spark_partition_id().alias("_task"),
-                F.monotonically_increasing_id().alias("_pos")))
-    per_task = ordered.groupBy("_task", "partition").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("partition").orderBy("_task") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_task.select("_task", "partition", "_first",
-                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = ordered.join(starts, ["_task", "partition"]) \
-        .select("*", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("_n"))
+    numbered = sequence.numbered(placed, "partition", _PUBLISH_ORDER, "_n")
     base_micros = F.lit(stats["last"]) if stats["last"] is not None else \
         F.lit(time.time_ns() // 1000)
-    first_obs = ordered.agg(F.min("observed_at")).scalar()
-    offset = F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_n")
-    rows = numbered.join(last_offsets, "partition", "left").select(
+    first_obs = encoded.agg(F.min("observed_at")).scalar()
+    offset = F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_n") + 1
+    return numbered.join(last_offsets, "partition", "left").select(
         "key", "value", F.lit(name).alias("topic"), "partition", offset.alias("offset"),
         F.timestamp_micros(base_micros + F.lit(1_000_000)
                            + F.unix_micros("observed_at") - F.unix_micros(first_obs))
         .alias("timestamp"),
         F.lit(1).alias("timestampType"),
         "run_id", "playlist_id", "page_no", "position")
+
+
+def append_to_topic(spark: SparkSession, encoded: DataFrame, existing: DataFrame,
+                    folder: str, topic_name: str | None = None) -> DataFrame:
+    """Append messages to a landed topic folder. Returns the appended topic rows."""
+    rows = place_in_topic(materialize(encoded), existing, topic_name)
     rows.select(*TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(folder)
     return rows
 
@@ -104,13 +91,14 @@ def publish_snapshot_messages(spark: SparkSession, tables_dir: str,
 
 
 def land_crawl(spark: SparkSession, playlists: DataFrame, transport, run_id: int,
-               landing_dir: str) -> tuple[DataFrame, DataFrame]:
+               landing_dir: str, interval: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Crawl the active playlists and the videos they list, appending the raw
     responses to ``playlist_pages`` and ``video_pages`` under ``landing_dir``.
 
     The playlist pages are landed first; the listed ids are then read back from
     the landed pages (chains followed as in every other job) and looked up, so a
-    failure after the first step can resume from what was landed.
+    failure after the first step can resume from what was landed. With ``interval``,
+    every listed item is looked up, that many seconds after the one before.
     """
     from vidpulse.sources import api
 
@@ -119,8 +107,10 @@ def land_crawl(spark: SparkSession, playlists: DataFrame, transport, run_id: int
     api.crawl_playlists(playlists, transport, run_id).write.mode("append").parquet(pages_path)
     landed_pages = spark.read.parquet(pages_path).where(F.col("run_id") == F.lit(run_id))
     chain = crawl.page_chain(crawl.parse_playlist_pages(landed_pages))
-    listed = crawl.scanned_items(chain).select("video_id")
-    api.fetch_video_pages(listed, transport, run_id).write.mode("append").parquet(videos_path)
+    listed = crawl.scanned_items(chain)
+    details = api.fetch_video_pages(listed, transport, run_id) if interval is None else \
+        api.fetch_paced(crawl.paced_requests(listed, interval), transport, interval)
+    details.write.mode("append").parquet(videos_path)
     return spark.read.parquet(pages_path), spark.read.parquet(videos_path)
 
 
@@ -157,5 +147,3 @@ def daily_refresh(spark: SparkSession, tables_dir: str, work: str | None = None,
     warehouse.publish_partitions(spark, qualified, warehouse.read_partitions(spark, export_path))
     return spark.table(qualified).select(*STORE_COLUMNS)
 
-
-__all__ = ["publish_snapshot_messages", "daily_refresh", "snapshot_messages", "append_to_topic"]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from vidpulse.schemas import PLAYLIST_PAGES_SCHEMA, VIDEO_PAGES_SCHEMA
@@ -157,8 +159,13 @@ def read_playlist_pages(spark: SparkSession, transport, run_id: int,
             .option("max_attempts", str(max_attempts)).load())
 
 
-def fetch_video(transport, run_id: int, video_id: str, max_attempts: int = 3) -> Iterator[tuple]:
-    """Land every response of one video lookup, following next-page tokens."""
+def fetch_video(transport, run_id: int, video_id: str, max_attempts: int = 3,
+                request_no: int | None = None) -> Iterator[tuple]:
+    """Land every response of one video lookup, following next-page tokens.
+
+    ``request_no`` tells several lookups of one video in a run apart.
+    """
+    request = (run_id, "video", video_id) if request_no is None else (run_id, "request", request_no)
     token, page = None, 0
     while True:
         for attempt in range(max_attempts):
@@ -166,7 +173,7 @@ def fetch_video(transport, run_id: int, video_id: str, max_attempts: int = 3) ->
             if token:
                 params["pageToken"] = token
             status, body = transport.get(VIDEOS, params)
-            yield (_response_id(run_id, "video", video_id, page, attempt), run_id, video_id,
+            yield (_response_id(*request, page, attempt), run_id, video_id,
                    token, _now(), status, body)
             if status not in RETRYABLE:
                 break
@@ -197,6 +204,62 @@ def fetch_video_pages(ids: DataFrame, transport, run_id: int, max_attempts: int
     return distinct.repartition(tasks, "video_id").mapInPandas(fetch, VIDEO_PAGES_SCHEMA)
 
 
+class PacedTransport:
+    """Holds the calls of one worker to sending times that no other worker uses.
+
+    Time from ``start`` on is cut into slots of ``interval`` seconds. Worker ``w`` of ``workers`` owns
+    slot ``w`` and every ``workers``-th one after it, and sends at most one call in each. So all
+    workers together keep the interval, also when one starts late, repeats a call or
+    follows a further page. Their clocks must agree.
+    """
+
+    def __init__(self, transport, start: float, interval: float, worker: int, workers: int):
+        self.transport = transport
+        self.start = start
+        self.interval = interval
+        self.workers = workers
+        self.slot = worker
+
+    def not_before(self, slot: int) -> None:
+        """Leave out the own slots before ``slot``."""
+        self.slot += max(0, -(-(slot - self.slot) // self.workers)) * self.workers
+
+    def get(self, resource: str, params: dict[str, str]) -> tuple[int, str]:
+        now = time.time()
+        self.not_before(math.ceil((now - self.start) / self.interval))
+        time.sleep(max(0.0, self.start + self.slot * self.interval - now))
+        self.slot += self.workers
+        return self.transport.get(resource, params)
+
+
+def fetch_paced(requests: DataFrame, transport, interval: float, start: float | None = None,
+                max_attempts: int = 3, tasks: int = FETCH_TASKS) -> DataFrame:
+    """Land the responses to numbered requests, sent at least ``interval`` seconds apart.
+
+    ``requests`` has ``run_id``, ``request_no`` and ``video_id``. Request ``n`` is sent ``n`` intervals after
+    ``start`` (seconds since 1970, by default now), or later if its worker isn't ready by then.
+    Requests are dealt out in turn, so each worker waits while the others send.
+    """
+    start = time.time() if start is None else start
+    columns = VIDEO_PAGES_SCHEMA.fieldNames()
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        paced = {}
+        for batch in batches:
+            rows = []
+            for run_id, number, video_id in zip(*(batch[c].tolist() for c in batch), strict=True):
+                worker = number % tasks
+                if worker not in paced:
+                    paced[worker] = PacedTransport(transport, start, interval, worker, tasks)
+                paced[worker].not_before(number)
+                rows += fetch_video(paced[worker], run_id, video_id, max_attempts, number)
+            yield pd.DataFrame(rows, columns=columns)
+
+    worker = F.pmod("request_no", F.lit(tasks))
+    return (requests.select("run_id", "request_no", "video_id").repartition(tasks, worker)
+            .sortWithinPartitions("request_no").mapInPandas(fetch, VIDEO_PAGES_SCHEMA))
+
+
 def crawl_playlists(playlists: DataFrame, transport, run_id: int, max_attempts: int = 3,
                     tasks: int = FETCH_TASKS) -> DataFrame:
     """Crawl the active playlists of a registry table, spread over ``tasks`` tasks by id.

@@ -40,21 +40,54 @@ BLOCK_IDS = 1 << 20
 BLOCKS_PER_FILE = 8
 CACHED_WORDS = 600_000
 CACHED_LENGTH = 100  # characters
+# Letters that lower-casing turns into one letter each, whatever stands beside them.
+PLAIN_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# A word of such letters and the ASCII marks that close it.
+PLAIN_WORD = re.compile(rf"([{PLAIN_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+
+
+class _WordIds(dict):
+    """Each word's ids as an array's bytes; a missing word is encoded when it is asked for."""
+
+    def __init__(self, tokenizer, code: str) -> None:
+        super().__init__({"": b""})
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code
+        letters = [chr(c) for c in range(256) if re.match(f"[{PLAIN_LETTERS}]", chr(c))]
+        # What the vocabulary's own rules make of each letter before merging starts.
+        self.prepared = str.maketrans({c: "".join(
+            piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+                tokenizer.normalizer.normalize_str(c))) for c in letters})
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word.islower() and not plain[2]:
+            merged = self.model.tokenize(word.translate(self.prepared))
+            ids = array(self.code, [token.id for token in merged]).tobytes()
+        else:  # shares the ids of its lower-case letters
+            ids = self[plain[1].lower()] + self[plain[2]]
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+                self[""] = b""
+            self[word] = ids
+        return ids
 
 
 class WordTokenizer:
     """Token ids of whole texts, by the ``tokenizers`` library, with a memory of words.
 
-    For vocabularies whose tokens never span white space, so that a text's ids are those
-    of its words in turn. The words are cut at spaces and line breaks, and before full
-    stops and commas that end them; whatever else is in them is left to the library.
+    For vocabularies that ignore case and whose tokens span neither white space nor letters
+    and marks, so that a text's ids are those of its words in turn. Words of common letters,
+    also with closing marks, go straight to the library's merging; all others are left to it
+    as they are.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
         self.definition = definition
         self.end_id = end_id
-        self.tokenizer = None
-        self.words: dict[str, bytes] = {}
+        self.words = None
 
     def __getstate__(self) -> dict:
         return {"definition": self.definition, "end_id": self.end_id}
@@ -67,46 +100,21 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(self.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        largest = max(tokenizer.get_vocab(with_added_tokens=True).values())
         self.dtype = np.dtype("<u2" if max(largest, self.end_id) < 1 << 16 else "<u4")
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.end = np.array([self.end_id], self.dtype).tobytes()
+        self.words = _WordIds(tokenizer, "H" if self.dtype.itemsize == 2 else "I")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text and the end id, as an array's bytes; null is empty."""
-        if self.tokenizer is None:
+        if self.words is None:
             self._load()
         for text in texts:
-            words = re.split("[ \n]", text or "")
-            ids = list(map(self.words.get, words))
-            if None in ids:
-                new = {w for w, known in zip(words, ids, strict=True) if known is None}
-                if len(self.words) + len(new) > CACHED_WORDS:
-                    self.words = {}
-                    new = set(words)
-                self._learn(new)
-                ids = list(map(self.words.__getitem__, words))
-                for word in new:
-                    if len(word) > CACHED_LENGTH:
-                        del self.words[word]
-            yield b"".join(ids) + self.end
-
-    def _learn(self, words: set[str]) -> None:
-        ends = {}
-        for word in words:
-            stem = word.rstrip(".,")
-            if stem != word and stem[-1:].isalpha():
-                ends[word] = stem, word[len(stem):]
-        whole = words.difference(ends).union(*ends.values())
-        new = [word for word in whole if word not in self.words]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((word, array(self.code, tokens.ids).tobytes())
-                          for word, tokens in zip(new, found, strict=True))
-        self.words.update((word, self.words[stem] + self.words[end])
-                          for word, (stem, end) in ends.items())
+            words = text.replace("\n", " ").split(" ") if text else ()
+            yield b"".join(map(self.words.__getitem__, words)) + self.end
 
 
 def _block(dtype: np.dtype, part: int, before: int, doc_ids: list[int | None],

@@ -1,10 +1,11 @@
 """Score texts for toxicity with a weighted finite-state grammar over clauses.
 
 A word alone says little: "he said you are no idiot" is no insult. So each clause is read
-by a chain of small transducers. The first turns words into classes: insult, threat,
-target, negation, report. The others pass over the classes from left to right and rewrite
-the weight of what they match: a negation cancels the abuse that follows it, reported speech
-weakens it, and a target makes it stronger. A text's score rests on what its clauses keep.
+as a row of word classes: insult, threat, target, negation, report. Small transducers pass
+over it, each rewriting what the one before it wrote: insults and threats become abuse, a
+negation cancels the abuse that follows it, and at the clause's end, reported speech weakens
+what is left and a target makes it stronger. They are composed into one machine, so a clause
+is read once. A text's score rests on what its clauses keep.
 
 Which words insult or threaten is learned from labelled texts, also by how words begin, so
 that new forms of a known word count; the words of the grammar itself are given below.
@@ -51,6 +52,57 @@ WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CACHED_WORDS = 400_000
 
 
+CLASSES = ("insult", "threat", "target", "negation", "report", "abuse", "word")
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """A finite-state machine that rewrites word classes and weighs the clause at its end.
+
+    ``arcs`` lead from a state and a class to the next state and the class written instead.
+    State 0 comes first; ``ends`` has each state's factor for the clause.
+    """
+
+    arcs: dict[tuple[int, str], tuple[int, str]]
+    ends: tuple[float, ...]
+
+    def then(self, after: Transducer) -> Transducer:
+        """One machine for this one and ``after``, which reads what this one writes."""
+        width = len(after.ends)
+        arcs = {}
+        for (state, symbol), (following, written) in self.arcs.items():
+            for other in range(width):
+                last, final = after.arcs[other, written]
+                arcs[state * width + other, symbol] = following * width + last, final
+        return Transducer(arcs, tuple(a * b for a in self.ends for b in after.ends))
+
+
+def _rewriting(symbol: str, written: str) -> Transducer:
+    """Writes one class as another."""
+    return Transducer({(0, c): (0, written if c == symbol else c) for c in CLASSES}, (1.0,))
+
+
+def _noticing(symbol: str, factor: float) -> Transducer:
+    """Changes nothing, but weighs clauses that hold the class."""
+    return Transducer({(state, c): (int(state or c == symbol), c) for state in (0, 1) for c in CLASSES},
+                      (1.0, factor))
+
+
+def _cancelling(reach: int) -> Transducer:
+    """Turns abuse within ``reach`` words after a negation into plain words."""
+    return Transducer({(left, c): (reach if c == "negation" else max(0, left - 1),
+                                   "word" if left and c == "abuse" else c)
+                       for left in range(reach + 1) for c in CLASSES}, (1.0,) * (reach + 1))
+
+
+INSULTS = _rewriting("insult", "abuse")
+THREATENING = _rewriting("threat", "abuse")
+NEGATED = _cancelling(NEGATION_REACH)
+TARGETED_ABUSE = _noticing("target", TARGETED)
+REPORTED_SPEECH = _noticing("report", REPORTED)
+CLAUSE = INSULTS.then(THREATENING).then(NEGATED).then(TARGETED_ABUSE).then(REPORTED_SPEECH)
+
+
 @dataclass
 class ToxicGrammar:
     """Learned weights of words and beginnings, and the score's curve."""
@@ -77,20 +129,21 @@ class ToxicGrammar:
             self.cache[word] = found
         return found
 
+    def word_class(self, word: str) -> str:
+        for words, name in ((NEGATIONS, "negation"), (REPORTS, "report"), (TARGETS, "target"),
+                            (THREATS, "threat")):
+            if word in words:
+                return name
+        return "insult" if self.weight(word) else "word"
+
     def clause_weight(self, clause: str) -> float:
         """What a clause keeps of its abuse after all transducers."""
-        abuse, negated, reported, targeted = 0.0, 0, 1.0, 1.0
+        state, abuse = 0, 0.0
         for word in WORDS.findall(clause):
-            if word in NEGATIONS:
-                negated = NEGATION_REACH + 1
-            elif word in REPORTS:
-                reported = REPORTED
-            elif word in TARGETS:
-                targeted = TARGETED
-            elif not negated:
+            state, written = CLAUSE.arcs[state, self.word_class(word)]
+            if written == "abuse":
                 abuse += self.weight(word)
-            negated = max(0, negated - 1)
-        return abuse * reported * targeted
+        return abuse * CLAUSE.ends[state]
 
     def evidence(self, text: str | None) -> float:
         """The summed weight of all clauses of a whole text."""
@@ -129,26 +182,52 @@ def _beginnings(words: Column, n: int) -> Column:
     return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, n), F.lit("*")))
 
 
-def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
-                 lexicon_size: int = LEXICON_SIZE) -> ToxicGrammar:
+def _chosen(sizes: dict[int, int], texts: int, key: Column) -> Column:
+    """Whether a text, by its hash, is among about ``texts`` of its label."""
+    share = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 50)) / (1 << 50)
+    rows = F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
+    return share * rows < texts
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame,
+                    texts: int = LABELLED_TEXTS) -> tuple[DataFrame, dict[int, int]]:
+    """About ``texts`` distinct labelled texts of each label, and how many of each there are.
+
+    The sample is chosen by the texts' hashes, so only chosen texts are ever moved. A text
+    labelled both ways counts as toxic. Returns ``text`` and ``toxic``, and the number by label.
+    """
+    keys = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    distinct = materialize(keys.join(known, "doc_id").groupBy("key").agg(
+        F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
+    sizes = {row["toxic"]: row["count"] for row in distinct.groupBy("toxic").count().collect()}
+    # The hashes of the sample, about twice ``texts`` rows, go to the documents.
+    wanted = F.broadcast(distinct.where(_chosen(sizes, texts, F.col("key"))))
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(wanted, ["doc_id", "key"])
+    return found.dropDuplicates(["key"]).select("text", "toxic"), sizes
+
+
+def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS, lexicon_size: int = LEXICON_SIZE,
+                 sizes: dict[int, int] | None = None) -> ToxicGrammar:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows where either is null are left out.
 
     About ``texts`` distinct texts of each label at most, chosen by hash, and ``lexicon_size``
     entries are used, whatever the size of ``labelled``. A text labelled both ways counts as
     toxic. A word is learned if it occurs in enough toxic texts and far more often there than
     elsewhere. The score's curve weighs each label by all its distinct texts, so that scores
-    don't depend on the sample's size. Without toxic texts, nothing is learned and all scores
-    are low.
+    don't depend on the sample's size. If ``labelled`` is such a sample already, ``sizes`` has the
+    number of distinct texts behind it by label. Without toxic texts, nothing is learned and all
+    scores are low.
     """
-    labelled = (labelled.where("text is not null and toxic in (0, 1)")
-                .select("text", F.col("toxic").cast("int").alias("toxic")))
-    # Copies count once, as they do in the sample.
-    sizes = materialize(labelled.groupBy("toxic").agg(
-        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")))
-    share = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 50)) / (1 << 50)
-    sample = materialize(labelled.join(F.broadcast(sizes), "toxic")  # two rows
-                         .where(share * F.col("n") < texts)
-                         .groupBy("text").agg(F.max("toxic").alias("toxic")))
+    if sizes is None:
+        labelled = (labelled.where("text is not null and toxic in (0, 1)")
+                    .select("text", F.col("toxic").cast("int").alias("toxic")))
+        # Copies count once, as they do in the sample.
+        sizes = {row["toxic"]: row["n"] for row in labelled.groupBy("toxic").agg(
+            F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
+        labelled = (labelled.where(_chosen(sizes, texts, F.xxhash64("text")))
+                    .groupBy("text").agg(F.max("toxic").alias("toxic")))
+    sample = materialize(labelled)
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if not totals.get(1):
         return ToxicGrammar()
@@ -165,7 +244,7 @@ def fit_toxicity(labelled: DataFrame, texts: int = LABELLED_TEXTS,
     grammar = ToxicGrammar({row["entry"]: row["weight"] for row in odds.collect()
                             if row["entry"] not in TARGETS | NEGATIONS | REPORTS})
     seen = sample.select("toxic", evidence_of(sample, grammar).alias("evidence")).toPandas()
-    stands_for = {row["toxic"]: max(1.0, row["n"] / texts) for row in sizes.collect()}
+    stands_for = {label: max(1.0, n / texts) for label, n in sizes.items()}
     grammar.slope, grammar.offset = _fit_curve(seen["evidence"].to_numpy(float),
                                                seen["toxic"].to_numpy(float),
                                                seen["toxic"].map(stands_for).to_numpy(float))
@@ -201,9 +280,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a
     score of 0.7).
     """
-    labelled = docs.where(~held_out()).select("doc_id", "text").join(
-        labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    grammar = fit_toxicity(labelled)
+    sample, sizes = labelled_sample(docs.where(~held_out()), labels.where(~held_out()))
+    grammar = fit_toxicity(sample, sizes=sizes)
     return (docs.select("doc_id", held_out().alias("held_out"),
                         toxicity_of(docs, grammar).alias("score"))
             .withColumn("predicted", (F.col("score") >= PREDICTED_FROM).cast("int")))

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from vidpulse.llm import language_id, toxicity
 from vidpulse.llm.toxicity import ToxicGrammar
 
@@ -41,6 +43,16 @@ def test_texts_without_language_are_dropped(spark):
     assert language_id.predict_languages(docs.limit(0)).count() == 0
 
 
+def test_texts_in_other_languages_are_dropped(spark):
+    texts = {"en": "the house and the dog", "de": "das haus und der hund", None: "дом и собака"}
+    docs = spark.createDataFrame([(i, text, lang) for i in range(40)
+                                  for lang, text in texts.items()], "doc_id long, text string, lang string")
+    assert language_id.keep_identified(docs).count() == 80
+    german = language_id.keep_identified(docs, ["de", "fr"]).collect()
+    assert len(german) == 40 and {r["lang"] for r in german} == {"de"}
+    assert language_id.keep_identified(docs, []).count() == 0
+
+
 def test_unlabelled_texts_stay(spark):
     texts = ["the house", "das Haus", "123", "", None, "家"]
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)],
@@ -79,6 +91,28 @@ def test_toxicity_does_not_depend_on_the_sample_size(spark):
         assert abs(whole.score(text) - copied.score(text)) < 0.15
 
 
+def test_copied_and_repeated_documents_count_once(spark):
+    # Made-up abuse, for the test.
+    rows = [(i, f"text {i} has an idiot" if i % 4 == 0 else f"text {i} has a garden") for i in range(800)]
+    docs = spark.createDataFrame(rows + [(1000 + i, "a copied idiot") for i in range(400)] + rows[:50],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("text").contains("idiot")).cast("int").alias("toxic"))
+    sample, sizes = toxicity.labelled_sample(docs, labels.distinct(), 100)
+    counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    assert sizes == {0: 600, 1: 201} and all(60 < n < 140 for n in counts.values())
+    assert sample.select("text").distinct().count() == sum(counts.values())
+
+
+def test_composed_transducers():
+    negated = toxicity.NEGATED.then(toxicity.REPORTED_SPEECH)
+    state, read = 0, []
+    for symbol in ("abuse", "negation", "abuse", "report", "word", "abuse"):
+        state, out = negated.arcs[state, symbol]
+        read.append(out)
+    assert read == ["abuse", "negation", "word", "report", "word", "abuse"]
+    assert negated.ends[state] == toxicity.REPORTED
+
+
 def test_grammar_reads_clauses():
     # Made-up abuse, for the test.
     grammar = ToxicGrammar({"idiot": 4.0, "scou*": 3.0})

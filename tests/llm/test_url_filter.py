@@ -49,3 +49,9 @@ def test_empty_and_repeated_pages(spark):
     assert judged(spark, []) == {}
     pages = spark.createDataFrame([(1, "http://x.com/", None)] * 3, "page_id long, url string, html string")
     assert url_filter.judge_pages(pages, url_filter.rule_table(spark, RULES)).count() == 3
+
+
+def test_very_long_hosts(spark):
+    host = "a." * 100_000
+    found = judged(spark, [(1, f"http://{host}net/es/", None, ""), (2, f"http://{host}/es/", None, "")])
+    assert found[1][2:] == ("net/es/", "block") and found[2][2:] == (None, "allow")

@@ -24,6 +24,7 @@ NGRAMS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 5
 SMOOTHING = 0.5
 CACHED_WORDS = 400_000
+MAX_UNKNOWN = 0.5  # of a text's letters, for it to be in any of the languages
 
 
 def _ngrams(word: str, n: int) -> list[str]:
@@ -78,7 +79,10 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of a whole text and its probability."""
+        """The likeliest language of a whole text and its probability.
+
+        Equally likely languages, as for a text of unknown letters, go to the first by name.
+        """
         words = LETTERS.findall(text.lower()) if text else []
         if not any(c.isalpha() for word in words for c in word) or not self.languages:
             return UNKNOWN, 0.0
@@ -98,6 +102,12 @@ class LanguageModel:
         best = int(np.argmax(total))
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
+    def identify(self, text: str | None) -> str:
+        """The text's language if most of its letters occur in any that is known."""
+        letters = "".join(LETTERS.findall(text.lower())) if text else ""
+        unknown = letters.translate(dict.fromkeys(map(ord, self.ngrams.get(1, ({}, None))[0])))
+        return UNKNOWN if len(unknown) > MAX_UNKNOWN * len(letters) else self.predict(text)[0]
+
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     """At most so many distinct texts of each language, chosen by hash.
@@ -182,13 +192,23 @@ def predict_languages(docs: DataFrame) -> DataFrame:
             .select("doc_id", "held_out", "p.*"))
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in which no language can be told. All columns are kept.
+def keep_identified(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
+    """``docs`` in one of the languages they are labelled with, or of ``languages`` if given.
 
-    Where there is no language to learn from, every text with a letter stays.
+    All columns are kept. Texts without a letter go, and those most of whose letters occur in
+    none of the learned languages, such as texts in another script. Where there is no
+    language to learn from, every text with a letter stays.
     """
     model = fit_languages(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct("*").alias("row"), language_of(docs, model).alias("p"))
-    return rows.where(F.col("p.lang_pred") != UNKNOWN).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shared.value.identify(text) for text in texts], dtype=str)
+
+    wanted = set(model.languages if languages is None else languages) - {UNKNOWN}
+    rows = docs.select(F.struct("*").alias("row"), identify("text").alias("lang"))
+    return rows.where(F.col("lang").isin(*wanted)).select("row.*")

@@ -20,7 +20,7 @@ from vidpulse.operators.graph import materialize
 SCALE = 1024
 NEIGHBOURS = 10
 LEVELS = 64
-INDEX_ROWS = 32_768  # vectors in one block of the index
+INDEX_ROWS = 8_192  # vectors in one block of the index
 QUERY_ROWS = 4_096  # queries that go to a block at once
 FEW = 256  # vectors left at which exact scoring is cheaper than another segment
 CHUNK = 512  # segments between two looks at the bounds

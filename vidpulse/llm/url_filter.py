@@ -69,9 +69,11 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     ``rule_path`` and ``verdict``. A rule fits its host and all subdomains where the
     path begins with the rule's; the longest wins, and allowing wins between equals.
     """
-    labels = F.split("host", r"\.")
+    # Only endings with as many labels as some rule has can fit, however long the host.
+    longest = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    labels = F.slice(F.reverse(F.split("host", r"\.")), 1, longest)
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
-        F.slice(labels, i, F.size(labels)), "."))
+        F.reverse(F.slice(labels, 1, i)), "."))
     rule = F.concat("rule_host", "rule_path")
     best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict"))
     return (urls.withColumn("ending", F.explode(endings))

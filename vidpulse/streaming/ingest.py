@@ -17,8 +17,8 @@ checkpoint instead of dropping rows.
 from __future__ import annotations
 
 import json
-import os
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,27 +169,32 @@ def ingest_progress(spark: SparkSession, root: str) -> DataFrame:
 
 class JsonLinesConnection:
     """An example external store reachable from the workers: one JSON-lines file per
-    partition and batch, written through one open file handle (the connection)."""
+    partition and batch, written through one open stream (the connection).
+
+    ``folder`` is a path or address on any storage that pyarrow can write, such as HDFS or an
+    object store. A batch that runs again replaces its files.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._handle = None
+        self._stream = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"part-{partition_id:05d}-batch-{epoch_id}.jsonl")
-        self._handle = open(name, "w", encoding="utf-8")
+        storage, path = fs.FileSystem.from_uri(self.folder)
+        storage.create_dir(path, recursive=True)
+        self._stream = storage.open_output_stream(
+            f"{path}/part-{partition_id:05d}-batch-{epoch_id}.jsonl")
         return True
 
     def process(self, row) -> None:
         record = row.asDict()
         if record.get("observed_at") is not None:
             record["observed_at"] = record["observed_at"].isoformat()
-        self._handle.write(json.dumps(record, ensure_ascii=False) + "\n")
+        self._stream.write((json.dumps(record, ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
-        if self._handle is not None:
-            self._handle.close()
+        if self._stream is not None:
+            self._stream.close()
         if error is not None:
             raise error
 

@@ -104,9 +104,14 @@ class LanguageModel:
 
     def identify(self, text: str | None) -> str:
         """The text's language if most of its letters occur in any that is known."""
-        letters = "".join(LETTERS.findall(text.lower())) if text else ""
-        unknown = letters.translate(dict.fromkeys(map(ord, self.ngrams.get(1, ({}, None))[0])))
-        return UNKNOWN if len(unknown) > MAX_UNKNOWN * len(letters) else self.predict(text)[0]
+        lower = text.lower() if text else ""
+        known = self.ngrams.get(1, ({}, None))[0]
+        new = {c for c in set(lower) if c.isalpha() and c not in known}
+        if new:  # most texts have no letter that is new to all languages
+            letters = [c in new for c in lower if c.isalpha()]
+            if sum(letters) > MAX_UNKNOWN * len(letters):
+                return UNKNOWN
+        return self.predict(text)[0]
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:

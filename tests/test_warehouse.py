@@ -154,7 +154,7 @@ def test_export_date_range(spark, medium, scratch):
 
 
 def test_range_filter_reaches_the_scan(spark, medium):
-    stored = wh._stored(spark, medium).where(
+    stored = wh.stored_rows(spark, medium).where(
         F.col("updated_at").between(F.lit("2025-06-01").cast("date"),
                                     F.lit("2025-08-31").cast("date")))
     plan = stored._jdf.queryExecution().executedPlan().toString()

@@ -25,17 +25,19 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, "export_lines")))
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exported_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed warehouse's records, repeats included."""
     return warehouse.records_from_lines(_lines(spark, tables_dir))
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed keyed table."""
     return store.read_keyed_table(spark, tables.table_path(tables_dir, "stored_videos"))
 
 
 def land_warehouse(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the landed warehouse records, repeats included, as a CSV table."""
-    warehouse.write_partitions(_records(spark, tables_dir).select(*STORE_COLUMNS), path,
+    warehouse.write_partitions(exported_records(spark, tables_dir).select(*STORE_COLUMNS), path,
                                mode="append")
 
 
@@ -53,7 +55,7 @@ def warehouse_table_scan(spark: SparkSession, tables_dir: str,
     The folder's partitions are registered first, so that the table's name gives the same
     records in SQL, there without the place in the files.
     """
-    records = materialize(_records(spark, tables_dir))
+    records = materialize(exported_records(spark, tables_dir))
     path = new_work_dir(spark, "warehouse") + "/video_stats"
     warehouse.write_partitions(records, path, mode="append")
     warehouse.register_table(spark, database, path)
@@ -109,10 +111,18 @@ def export_store_partitions(spark: SparkSession, tables_dir: str,
     the same rows rather than a second copy.
     """
     path = path or new_work_dir(spark, "export") + "/video_stats"
-    warehouse.write_partitions(_stored(spark, tables_dir), path, mode="overwrite")
+    warehouse.write_partitions(stored_rows(spark, tables_dir), path, mode="overwrite")
     return warehouse.read_partitions(spark, path)
 
 
+def export_store_unpartitioned(spark: SparkSession, tables_dir: str,
+                               path: str | None = None) -> DataFrame:
+    """Export the whole keyed table as CSV into one folder, the date as a column, and read it back."""
+    path = path or new_work_dir(spark, "flat_export")
+    warehouse.replace_flat_export(stored_rows(spark, tables_dir), path)
+    return warehouse.read_flat_export(spark, path)
+
+
 def export_date_range(spark: SparkSession, tables_dir: str, start: str = "2025-06-01",
                       end: str = "2025-08-31", path: str | None = None) -> DataFrame:
     """Export the keyed-table rows with ``updated_at`` in ``[start, end]`` only.
@@ -122,7 +132,7 @@ def export_date_range(spark: SparkSession, tables_dir: str, start: str = "2025-0
     """
     path = path or new_work_dir(spark, "export") + "/video_stats"
     in_range = F.col("updated_at").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    warehouse.write_partitions(_stored(spark, tables_dir).where(in_range), path, mode="overwrite")
+    warehouse.write_partitions(stored_rows(spark, tables_dir).where(in_range), path, mode="overwrite")
     return warehouse.read_partitions(spark, path).where(in_range)
 
 
@@ -134,7 +144,7 @@ def warehouse_publish(spark: SparkSession, tables_dir: str,
     records. New partitions are registered in the catalog.
     """
     qualified = _registered(spark, tables_dir, database)
-    warehouse.publish_partitions(spark, qualified, _stored(spark, tables_dir))
+    warehouse.publish_partitions(spark, qualified, stored_rows(spark, tables_dir))
     return spark.table(qualified).select(*STORE_COLUMNS)
 
 
@@ -156,7 +166,7 @@ def describe_table(spark: SparkSession, tables_dir: str,
 
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` warehouse records in a fixed order, titles untruncated."""
-    ordered = _records(spark, tables_dir).orderBy(
+    ordered = exported_records(spark, tables_dir).orderBy(
         F.col("video_id").asc(), F.col("updated_at").asc_nulls_last(),
         F.col("file_path").asc(), F.col("first_line").asc())
     return ordered.limit(n).select(*STORE_COLUMNS, "file_path")
@@ -179,7 +189,7 @@ def warehouse_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date partition: records, distinct videos and files."""
-    return _records(spark, tables_dir).groupBy("updated_at").agg(
+    return exported_records(spark, tables_dir).groupBy("updated_at").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("video_id").alias("videos"),
         F.countDistinct("file_path").alias("files"))
 
@@ -192,7 +202,7 @@ def keyed_table_load(spark: SparkSession, tables_dir: str,
     the earliest date (NULL last), then smallest file and line, is kept.
     """
     path = path or new_work_dir(spark, "keyed_load")
-    loaded, refused = store.checked_load(_records(spark, tables_dir))
+    loaded, refused = store.checked_load(exported_records(spark, tables_dir))
     refused.write.mode("overwrite").parquet(f"{path}/rejects")
     loaded.write.mode("overwrite").parquet(f"{path}/video_stats")
     return spark.read.parquet(f"{path}/video_stats")

@@ -90,6 +90,27 @@ def read_partitions(spark: SparkSession, path: str, with_file: bool = False,
     return df.select(*STORE_COLUMNS, *extra)
 
 
+def replace_flat_export(store_rows: DataFrame, path: str) -> None:
+    """Write keyed-table rows as headerless CSV with all columns, for tools that can't read date folders.
+
+    The files are complete before they take the place of an earlier export, which stays beside
+    them as ``<path>-replaced-*``.
+    """
+    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    (store_rows.select(*STORE_COLUMNS).write.options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", CSV_MAX_RECORDS_PER_FILE).csv(f"{path}-new-{mark}"))
+    fs, to_path = storage.file_system(store_rows.sparkSession, path)
+    if fs.exists(to_path(path)) and not fs.rename(to_path(path), to_path(f"{path}-replaced-{mark}")):
+        raise OSError(f"can't move {path}")
+    if not fs.rename(to_path(f"{path}-new-{mark}"), to_path(path)):
+        raise OSError(f"can't write {path}")
+
+
+def read_flat_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``replace_flat_export`` wrote."""
+    return spark.read.schema(STORE_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+
+
 def _sql_literal(text: str) -> str:
     escaped = text.encode("utf-16-be").hex()
     return "'" + "".join(f"\\u{escaped[i:i + 4]}" for i in range(0, len(escaped), 4)) + "'"

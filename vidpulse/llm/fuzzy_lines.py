@@ -1,17 +1,19 @@
 """Remove lines that repeat across documents, also with small changes.
 
-Lines are compared in lower case and without punctuation. Each gets a signature by
-weighted MinHash: under each of 50 orders, the word that comes first, where a word's
-chance to be first grows with its length, as does its share of the edits. Lines that have
-most of their text in common agree in most of these, so they meet in one of 60 buckets,
-each made of five parts of the signature. Edit distance alone decides whether lines that
-meet are alike, and of every connected group one occurrence stays.
+Lines are compared in lower case and without punctuation. Each line's words are put in a
+fixed random order in which long words tend to come first, and every few neighbours in it
+make a bucket. A changed word only breaks the buckets it stands in, so alike lines still
+share others, while unlike lines hardly ever have several words in a row in common. Edit
+distance alone decides whether lines that meet are alike, and of every connected group one
+occurrence stays.
 
 Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from vidpulse.operators.graph import materialize
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-SIDE = 5  # a prime; parts of the signature in a bucket
-GRIDS = 2  # of SIDE x SIDE parts
-BROADCAST_LINES = 100_000  # line keys, at 16 bytes each
+BUCKETS = 12  # at most, for each line
+BUCKET_WORDS = 3
+BUCKET_LETTERS = 12  # with fewer, the line's length also decides on the bucket
+LENGTH_BITS = 31  # the part of a word's mark that holds its length
+BROADCAST_LINES = 1_000_000  # line keys, at 16 bytes each
 
 
 def normalised(line: Column) -> Column:
@@ -30,70 +34,79 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _raw_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                       F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.select("doc_id", "text_key", "line_no", normalised(F.col("line")).alias("line"))
+                       F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    return rows.withColumn("raw_key", F.xxhash64("raw"))
 
 
-def _bucket_parts() -> list[list[int]]:
-    """The parts of the signature that make up each bucket.
+def _word_marks(words: Column) -> Column:
+    """The first distinct words in the random order, each as a number that also has its length.
 
-    They are the straight lines of each grid, which wrap around at its edges. Two of them
-    share one part at most, so few parts give many nearly independent buckets.
+    A word's chance to come early grows with its length, as does its share of the edits.
     """
-    side = range(SIDE)
-    lines = [[x * SIDE + (slope * x + start) % SIDE for x in side] for slope in side for start in side]
-    lines += [[x * SIDE + y for y in side] for x in side]
-    return [[grid * SIDE * SIDE + part for part in line] for grid in range(GRIDS) for line in lines]
+    def mark(word: Column) -> Column:
+        place = F.shiftrightunsigned(F.xxhash64(word), 33) / F.length(word)
+        return place.cast("int").bitwiseAND(~LENGTH_BITS).bitwiseOR(
+            F.least(F.length(word), F.lit(LENGTH_BITS)))
+
+    ordered = F.sort_array(F.array_distinct(F.transform(words, mark)))
+    return F.slice(ordered, 1, BUCKETS + BUCKET_WORDS - 1)
 
 
 def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines of enough words; ``node`` is a hash that stands for the line's text."""
-    return (_lines(docs).withColumn("node", F.xxhash64("line"))
-            .where(F.size(F.split("line", " ")) >= min_words))
+    """The lines of enough words; ``node`` is a hash that stands for the normalised line."""
+    lines = _raw_lines(docs).withColumn("line", normalised(F.col("raw")))
+    return (lines.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
+            .select("doc_id", "text_key", "line_no", "raw_key", F.xxhash64("line").alias("node"),
+                    F.length("line").alias("chars"), _word_marks(F.col("words")).alias("marks")))
+
 
+def line_buckets(nodes: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``node`` and ``bucket`` for all buckets of each of the distinct ``nodes``.
 
-def line_buckets(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``node`` and ``bucket`` of each distinct line of enough words, for all its buckets."""
-    # The distinct lines are dealt out by node, so their words need no further shuffle.
-    texts = _long_lines(docs, min_words).groupBy("node").agg(F.first("line").alias("line"))
-    words = (texts.select("node", F.explode(F.split("line", " ")).alias("word"))
-             .select("node", F.xxhash64("word").alias("word"), F.length("word").alias("chars")))
-    parts = [F.min(F.shiftrightunsigned(F.xxhash64("word", F.lit(i)), 1) / F.col("chars"))
-             .alias(f"part{i}") for i in range(GRIDS * SIDE * SIDE)]
-    buckets = [F.xxhash64(F.lit(number), *[f"part{i}" for i in chosen])
-               for number, chosen in enumerate(_bucket_parts())]
-    return words.groupBy("node").agg(*parts).select("node", F.explode(F.array(*buckets)).alias("bucket"))
+    The order of a line's words is a circle if all of them are in ``marks``. A few short words
+    together are common, so such a bucket only takes lines of similar length: lengths are
+    cut into classes so wide that alike lines are in the same or in neighbouring ones, and
+    each line goes to its own class and the next.
+    """
+    size = F.size("marks")
+    width = -math.log(min_similarity) + 1e-6
+    starts = nodes.select(
+        "node", "marks", F.floor(F.log("chars") / width).alias("length_class"),
+        F.when(size <= BUCKETS, size).otherwise(BUCKETS + BUCKET_WORDS).alias("around"),
+        F.explode(F.sequence(F.lit(0), 2 * F.least(size, F.lit(BUCKETS)) - 1)).alias("turn"))
+    start, next_class = F.floor(F.col("turn") / 2).cast("int"), F.col("turn") % 2
+    marks = [F.get("marks", (start + i) % F.col("around")) for i in range(BUCKET_WORDS)]
+    letters = sum((mark.bitwiseAND(LENGTH_BITS) for mark in marks), F.lit(0))
+    few = letters < BUCKET_LETTERS
+    return (starts.where(few | (next_class == 0))
+            .select("node", F.xxhash64(*marks, F.when(few, F.col("length_class") + next_class))
+                    .alias("bucket")))
 
 
 def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
                    min_similarity: float) -> DataFrame:
     """The pairs of nodes whose lines are alike."""
-    def edits(longest: Column) -> Column:
-        return F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-
-    # Lines whose lengths differ by more than the edits allowed can't be alike.
-    near = materialize(
-        pairs.join(nodes.select(F.col("node").alias("u"), F.col("chars").alias("chars_u")), "u")
-        .join(nodes.select(F.col("node").alias("v"), F.col("chars").alias("chars_v")), "v")
-        .where(F.abs(F.col("chars_u") - F.col("chars_v")) <= edits(F.greatest("chars_u", "chars_v")))
-        .select("u", "v"))
-    if near.isEmpty():
-        return near
-    needed = materialize(near.select(F.col("u").alias("hash"))
-                         .unionByName(near.select(F.col("v").alias("hash"))).distinct())
+    pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return pairs
+    ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    needed = materialize(nodes.join(ends, "node", "left_semi").select("raw_key"))
     # A short list goes to the lines; otherwise both are shuffled.
     wanted = F.broadcast(needed) if needed.count() <= BROADCAST_LINES else needed
-    texts = materialize(_lines(docs).select("line", F.xxhash64("line").alias("hash"))
-                        .join(wanted, "hash", "left_semi").distinct())
-    compared = (near.join(texts.select(F.col("hash").alias("hash_u"), F.col("line").alias("a")),
-                          F.col("u") == F.col("hash_u"))
-                .join(texts.select(F.col("hash").alias("hash_v"), F.col("line").alias("b")),
-                      F.col("v") == F.col("hash_v")))
-    allowed = edits(F.greatest(F.length("a"), F.length("b")))
-    return (compared.withColumn("edits", allowed).where("levenshtein(a, b, edits) >= 0")
-            .select("u", "v"))
+    texts = (_raw_lines(docs).select("raw", "raw_key").join(wanted, "raw_key", "left_semi")
+             .select(normalised(F.col("raw")).alias("line"))
+             .select(F.xxhash64("line").alias("node"), "line")
+             .groupBy("node").agg(F.first("line").alias("line")))
+    texts = materialize(texts)
+    compared = (pairs.join(texts.select(F.col("node").alias("u"), F.col("line").alias("a")), "u")
+                .join(texts.select(F.col("node").alias("v"), F.col("line").alias("b")), "v"))
+    longest = F.greatest(F.length("a"), F.length("b"))
+    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+    return (compared.withColumn("edits", allowed)
+            .where(F.abs(F.length("a") - F.length("b")) <= F.col("edits"))
+            .where("levenshtein(a, b, edits) >= 0").select("u", "v"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
@@ -104,17 +117,21 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     number. Returns ``doc_id``, ``text_key``, ``line_no`` and the ``kept_doc_id`` and
     ``kept_line_no`` of the occurrence that stays.
     """
-    lines = materialize(_long_lines(docs, min_words).select(
-        "doc_id", "text_key", "line_no", "node", F.length("line").alias("chars")))
-    nodes = materialize(lines.groupBy("node").agg(F.min("chars").alias("chars")))
-    groups = bucket_groups(line_buckets(docs, min_words),
-                           lambda pairs: _similar_texts(docs, nodes, pairs, min_similarity))
-    grouped = lines.join(groups, "node", "left").select(
-        "doc_id", "text_key", "line_no", F.coalesce("component", "node").alias("component"))
+    lines = materialize(_long_lines(docs, min_words))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line_no")
-    firsts = (grouped.groupBy("component").agg(F.min(place).alias("kept"),
-                                               F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return (grouped.join(firsts, "component").where(place != F.col("kept"))
+    nodes = materialize(lines.groupBy("node").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.min("raw_key").alias("raw_key"),
+        F.min("chars").alias("chars"), F.first("marks").alias("marks")))
+    groups = bucket_groups(line_buckets(nodes, min_similarity),
+                           lambda pairs: _similar_texts(docs, nodes, pairs, min_similarity))
+    # Lines that are in no group and occur once stay, so they need no further step.
+    grouped = materialize(nodes.select("node", "first", "n").join(groups, "node", "left")
+                          .where("component is not null or n > 1")
+                          .withColumn("component", F.coalesce("component", "node")))
+    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
+    return (lines.select("doc_id", "text_key", "line_no", "node")
+            .join(grouped.join(kept, "component").select("node", "kept"), "node")
+            .where(place != F.col("kept"))
             .select("doc_id", "text_key", "line_no", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.line_no").alias("kept_line_no")))
 
@@ -127,9 +144,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     and ``removed_lines`` (their numbers from 0, ascending; empty if none). Lines of fewer
     than ``min_words`` words always stay. Alike means that at most a share of
     1 - ``min_similarity`` of the longer line's characters differ. Nearly all such pairs are
-    found if whole words changed; with single letters changed in many of the words, a pair may
-    be missed. A null text stays null, rows equal in both columns count as one document and
-    all keep or lose the same lines.
+    found if whole words changed; with single letters changed in many of the words, or with
+    hardly any different words in a line, a pair may be missed. A null text stays null, rows
+    equal in both columns count as one document and all keep or lose the same lines.
     """
     removed = (repeated_lines(docs, min_words, min_similarity)
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))

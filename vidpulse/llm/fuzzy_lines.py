@@ -24,7 +24,7 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 BUCKETS = 12  # at most, for each line
 BUCKET_WORDS = 3
-BUCKET_LETTERS = 12  # with fewer, the line's length also decides on the bucket
+BUCKET_LETTERS = 18  # with fewer, the line's length also decides on the bucket
 LENGTH_BITS = 31  # the part of a word's mark that holds its length
 BROADCAST_LINES = 1_000_000  # line keys, at 16 bytes each
 
@@ -85,10 +85,21 @@ def line_buckets(nodes: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
                     .alias("bucket")))
 
 
+def _with_common_words(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose lines share at least half of their marked words.
+
+    Lines that only met by chance share few, so most of them go before any text is fetched.
+    """
+    marks = nodes.select("node", "marks")
+    both = (pairs.join(marks.select(F.col("node").alias("u"), F.col("marks").alias("a")), "u")
+            .join(marks.select(F.col("node").alias("v"), F.col("marks").alias("b")), "v"))
+    return (both.where(2 * F.size(F.array_intersect("a", "b")) >= F.least(F.size("a"), F.size("b")))
+            .select("u", "v"))
+
+
 def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
                    min_similarity: float) -> DataFrame:
     """The pairs of nodes whose lines are alike."""
-    pairs = materialize(pairs)
     if pairs.isEmpty():
         return pairs
     ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
@@ -99,14 +110,15 @@ def _similar_texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
              .select(normalised(F.col("raw")).alias("line"))
              .select(F.xxhash64("line").alias("node"), "line")
              .groupBy("node").agg(F.first("line").alias("line")))
-    texts = materialize(texts)
     compared = (pairs.join(texts.select(F.col("node").alias("u"), F.col("line").alias("a")), "u")
                 .join(texts.select(F.col("node").alias("v"), F.col("line").alias("b")), "v"))
     longest = F.greatest(F.length("a"), F.length("b"))
     allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
     return (compared.withColumn("edits", allowed)
             .where(F.abs(F.length("a") - F.length("b")) <= F.col("edits"))
-            .where("levenshtein(a, b, edits) >= 0").select("u", "v"))
+            # Most alike lines differ little, which a narrow comparison shows in less time.
+            .where("levenshtein(a, b, edits div 8) >= 0 or levenshtein(a, b, edits) >= 0")
+            .select("u", "v"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
@@ -122,8 +134,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     nodes = materialize(lines.groupBy("node").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.min("raw_key").alias("raw_key"),
         F.min("chars").alias("chars"), F.first("marks").alias("marks")))
-    groups = bucket_groups(line_buckets(nodes, min_similarity),
-                           lambda pairs: _similar_texts(docs, nodes, pairs, min_similarity))
+    compared: list[DataFrame] = []
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        for earlier in compared:  # unlike, or their groups would need no comparison
+            pairs = pairs.join(earlier, ["u", "v"], "left_anti")
+        compared.append(materialize(_with_common_words(nodes, pairs)))
+        return _similar_texts(docs, nodes, compared[-1], min_similarity)
+
+    groups = bucket_groups(line_buckets(nodes, min_similarity), alike)
     # Lines that are in no group and occur once stay, so they need no further step.
     grouped = materialize(nodes.select("node", "first", "n").join(groups, "node", "left")
                           .where("component is not null or n > 1")

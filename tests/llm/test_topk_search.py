@@ -50,3 +50,19 @@ def test_repeated_rows(spark):
     unit = 1024 * 1024
     assert sorted(tuple(r) for r in found) == [(0, 1, 1, -unit), (0, 1, 3, 3 * unit),
                                                (0, 2, 2, -2 * unit), (0, 2, 2, 2 * unit)]
+
+
+def test_blocks_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "INDEX_ROWS", 20)
+    monkeypatch.setattr(topk_search, "QUERY_ROWS", 3)
+    vectors = topk_search.scaled_vectors(
+        spark.createDataFrame([(i, [float(i)], 0, "") for i in range(1, 101)], SCHEMA))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = topk_search.nearest(vectors.where("vec_id % 10 = 0"), vectors, 2).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    unit = 1024 * 1024
+    expected = [(i, rank, best, i * best * unit) for i in range(10, 101, 10)
+                for rank, best in enumerate([b for b in (100, 99, 98) if b != i][:2], 1)]
+    assert sorted(tuple(r) for r in found) == expected

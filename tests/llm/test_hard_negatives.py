@@ -52,3 +52,17 @@ def test_few_rows(spark):
     assert [tuple(r) for r in found.collect()] == [(0, 1, 1, 2, 4 * unit, 3 * unit)]
     assert hard_negatives.mine(vectors.limit(0), vectors).count() == 0
     assert hard_negatives.mine(vectors, vectors.limit(0)).count() == 0
+
+
+def test_blocks_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 3)
+    monkeypatch.setattr(hard_negatives, "VECTOR_ROWS", 20)
+    rows = [(i, [float(i)], i % 3) for i in range(1, 101)]
+    vectors = hard_negatives.scaled_vectors(spark.createDataFrame([(*r, "", 0) for r in rows], SCHEMA))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = hard_negatives.mine(vectors.where("vec_id % 10 = 0"), vectors).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = expected_negatives(rows, lambda vec_id: vec_id % 10 == 0)
+    assert len(expected) == 150 and sorted(tuple(r) for r in found) == expected

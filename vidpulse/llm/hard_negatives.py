@@ -80,7 +80,9 @@ def _chosen_pairs(anchors: DataFrame, vectors: DataFrame, choose: Choice) -> Dat
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         # New names for the columns, as anchors and vectors may come from one table.
         columns = [F.col(name).alias(name) for name in table.columns]
-        return table.select(*columns, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own),
+        # Both block numbers are ints on both sides: equal numbers of other types hash differently.
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        return table.select(*columns, place.alias(own),
                             F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)) \
             .groupBy("anchor_block", "vector_block")
 

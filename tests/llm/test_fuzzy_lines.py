@@ -86,3 +86,30 @@ def test_odd_documents(spark):
                      ("None", "")]
     assert fuzzy_lines.drop_repeated_lines(docs).count() == len(rows)
     assert fuzzy_lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_chance_pairs_are_never_written(spark, monkeypatch):
+    # Made-up lines of the same length that share three words and are unlike in all others.
+    random.seed(5)
+    lines = ["abcd efgh ijkl " + " ".join("".join(random.choices("mnopqrstuvwxyz", k=4)) for _ in range(7))
+             for _ in range(400)]
+    written = []
+    compare = fuzzy_lines._similar_texts
+
+    def counted(docs, nodes, pairs, min_similarity):
+        written.append(pairs.count())
+        return compare(docs, nodes, pairs, min_similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "_similar_texts", counted)
+    docs = spark.createDataFrame([(i, line, "", 0) for i, line in enumerate(lines)], SCHEMA)
+    assert fuzzy_lines.repeated_lines(docs).count() == 0
+    assert sum(written) < 100
+
+
+def test_the_search_keeps_one_row_for_each_distinct_line(spark, monkeypatch):
+    kept = []
+    write = fuzzy_lines.materialize
+    monkeypatch.setattr(fuzzy_lines, "materialize", lambda table: kept.append(write(table)) or kept[-1])
+    docs = spark.createDataFrame([(i, "the same line in every document", "", 0) for i in range(50)], SCHEMA)
+    assert fuzzy_lines.repeated_lines(docs).count() == 49
+    assert kept[0].count() == 1

@@ -106,6 +106,24 @@ def test_chance_pairs_are_never_written(spark, monkeypatch):
     assert sum(written) < 100
 
 
+def test_common_short_words_make_no_pairs(spark, monkeypatch):
+    # Made-up lines that have half of their words in common, but few of their letters.
+    random.seed(6)
+    lines = ["to the of and " + " ".join("".join(random.choices("mnopqrstuvwxyz", k=12)) for _ in range(4))
+             for _ in range(200)]
+    written = []
+    compare = fuzzy_lines._similar_texts
+
+    def counted(docs, nodes, pairs, min_similarity):
+        written.append(pairs.count())
+        return compare(docs, nodes, pairs, min_similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "_similar_texts", counted)
+    docs = spark.createDataFrame([(i, line, "", 0) for i, line in enumerate(lines)], SCHEMA)
+    assert fuzzy_lines.repeated_lines(docs).count() == 0
+    assert sum(written) < 1000  # of 19,900
+
+
 def test_the_search_keeps_one_row_for_each_distinct_line(spark, monkeypatch):
     kept = []
     write = fuzzy_lines.materialize

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from vidpulse.operators import crawl, graph
 from vidpulse.plans import backfill, crawl_sql
 from vidpulse.sources import warehouse
 from vidpulse.streaming.batches import BatchFolders
@@ -60,3 +61,18 @@ def test_interrupted_backfill(spark, medium, scratch, monkeypatch):
             with pytest.raises(OSError, match="away"):
                 backfill.daily_backfill(spark, medium, scratch, runs_per_step=40)
     check(spark, medium, scratch, backfill.daily_backfill(spark, medium, scratch, runs_per_step=40))
+
+
+def test_tables_that_grow_are_not_broadcast(spark, capsys):
+    rows = spark.range(3).selectExpr(
+        "id AS run_id", "'p' AS playlist_id", "0 AS page_no", "0 AS position", "string(id) AS video_id",
+        "'t' AS title", "1L AS views", "1L AS comments", "1L AS likes", "timestamp_seconds(id) AS observed_at",
+        "id AS request_id")
+    items = rows.select("run_id", "playlist_id", "page_no", "position", "video_id")
+    collected = crawl.collect_snapshots(items, rows)
+    nodes = spark.range(3).toDF("node")
+    placed = graph.chain_positions(nodes, nodes.selectExpr("node", "node + 1 AS next"), nodes.where("node = 0"), 3)
+    assert collected.count() == placed.count() == 3
+    for table in (collected, placed):
+        table.explain()
+        assert "Broadcast" not in capsys.readouterr().out

@@ -45,7 +45,7 @@ def chosen_pages(parsed: DataFrame) -> DataFrame:
     best = ok.groupBy(*CRAWL, "page_token").agg(
         F.min(F.struct("fetched_at", "fetch_id")).alias("_best"))
     picked = best.select(F.col("_best.fetch_id").alias("fetch_id"))
-    return ok.join(picked, "fetch_id", "left_semi")
+    return ok.join(picked.hint("merge"), "fetch_id", "left_semi")
 
 
 def page_chain(parsed: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def page_chain(parsed: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "playlist_id", "page_token", "next_token", "fetched_at", "ok"))
     chosen = chosen_pages(slim)
     links = (chosen.alias("a")
-             .join(chosen.alias("b"),
+             .join(chosen.alias("b").hint("merge"),
                    (F.col("a.run_id") == F.col("b.run_id"))
                    & (F.col("a.playlist_id") == F.col("b.playlist_id"))
                    & (F.col("a.next_token") == F.col("b.page_token")))
@@ -71,7 +71,8 @@ def page_chain(parsed: DataFrame) -> DataFrame:
     positions = graph.chain_positions(chosen.select(F.col("fetch_id").alias("node")), links,
                                       roots, int(longest))
     ranked = ok.join(positions.select(F.col("node").alias("fetch_id"),
-                                      F.col("pos").alias("page_no")), "fetch_id", "left")
+                                      F.col("pos").alias("page_no")).hint("merge"),
+                     "fetch_id", "left")
     return ranked
 
 
@@ -183,8 +184,11 @@ def run_snapshots(details: DataFrame) -> DataFrame:
 
 
 def collect_snapshots(items: DataFrame, details: DataFrame) -> DataFrame:
-    """One snapshot row per listed item that has a snapshot from the same run."""
-    chosen = run_snapshots(details)
+    """One snapshot row per listed item that has a snapshot from the same run.
+
+    Both sides grow with the crawl, so neither is broadcast through the driver.
+    """
+    chosen = run_snapshots(details).hint("merge")
     return items.join(chosen, ["run_id", "video_id"]).select(
         "run_id", "playlist_id", "page_no", "position", "video_id", "title", "views",
         "comments", "likes", "observed_at")

@@ -53,7 +53,8 @@ class Backfill:
         first = snapshots.withColumn("updated_at", F.to_date(observed)).groupBy("video_id").agg(
             F.min_by(F.struct("run_id", *STORE_COLUMNS[1:]), order).alias("row")) \
             .select("video_id", "row.*")
-        new = materialize(first.join(self.stored.read(self.spark, before=step), "video_id", "left_anti"))
+        stored = self.stored.read(self.spark, before=step).hint("merge")  # it grows, so no broadcast
+        new = materialize(first.join(stored, "video_id", "left_anti"))
         self.stored.write(new, step)
 
         entries = runs

@@ -18,6 +18,11 @@ def test_message_json_is_parsed_once(spark, medium):
     assert plan.count("parseJson") == 1
 
 
+def test_video_bodies_are_parsed_once(spark, medium):
+    plan = _plan(cr.video_snapshots(spark, medium))
+    assert plan.count("parseJson") == 1
+
+
 def test_topic_scan_reads_only_needed_columns(spark, medium):
     plan = _plan(tr.topic_partition_offsets(spark, medium))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

@@ -128,7 +128,9 @@ def video_items(landed: DataFrame) -> DataFrame:
     ``accepted`` is true when the element has a non-empty string id and object
     ``snippet`` and ``statistics``; the ``*_hidden`` flags mark absent counters.
     """
-    v = pages.parse_body(F.col("body"))
+    # The parsed body leaves through a one-row generator. Filters on its items then stay
+    # above, instead of parsing every body again.
+    v = F.explode(F.array(pages.parse_body(F.col("body"))))
     staged = landed.select("request_id", "run_id", F.col("video_id").alias("requested_id"),
                            "page_token", "fetched_at", "http_status", v.alias("_v"))
     items = pages.json_array(F.col("_v"), "$.items")

@@ -70,7 +70,8 @@ class KeyedStore:
         self.folders.write(not_yet_kept(candidates, kept, ["video_id"]), batch_id)
 
     def write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
-        self.rejects.write(decoded.where(~F.col("valid")).select(
+        rejected = messages.distinct_messages(decoded.where(~F.col("valid")))
+        self.rejects.write(rejected.select(
             "topic", "partition", "offset", "arrived_at",
             F.col("reject_reason").alias("reason"), "value"), batch_id)
 
@@ -113,7 +114,10 @@ def ingest_topic(topic: DataFrame, stored: DataFrame | None, root: str, checkpoi
     ledger = MessageLedger(f"{root.rstrip('/')}/messages")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_batch(batch).persist()
+        # Copies of a message change neither the first snapshots nor the rejects, which are
+        # few. So all messages are only shuffled to find copies if every one is logged.
+        decoded = (messages.decode_messages(batch) if log is None else decode_batch(batch)) \
+            .withColumn("value", F.when(~F.col("valid"), F.col("value"))).persist()
         try:
             inserts.insert_first_snapshots(decoded, batch_id)
             store.write_rejects(decoded, batch_id)

@@ -131,3 +131,11 @@ def test_the_search_keeps_one_row_for_each_distinct_line(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "the same line in every document", "", 0) for i in range(50)], SCHEMA)
     assert fuzzy_lines.repeated_lines(docs).count() == 49
     assert kept[0].count() == 1
+
+
+def test_each_text_and_line_is_prepared_once(spark):
+    docs = spark.createDataFrame([(1, "the same line in every document", "", 0)], SCHEMA)
+    plan = fuzzy_lines._long_lines(docs, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    steps = fuzzy_lines._raw_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("Generate") < steps.index("AS text_key")  # hashed below the split into lines
